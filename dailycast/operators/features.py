@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailycast.columns import SAME_DAY, SHELTER_SERIES, SeriesSpec
@@ -42,19 +42,37 @@ def model_features(indicators: list[str], spec: SeriesSpec = SHELTER_SERIES) ->
     return [*indicators, "year", "month", "day_of_week", "is_weekend", *spec.lag_names]
 
 
-def all_feature_rows(daily: DataFrame, dimension: DataFrame, spec: SeriesSpec = SHELTER_SERIES) -> DataFrame:
-    """Every clean daily row with its features, before incomplete rows are dropped."""
+def all_feature_rows(
+    daily: DataFrame,
+    dimension: DataFrame,
+    spec: SeriesSpec = SHELTER_SERIES,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Every clean daily row with its features, before incomplete rows are dropped.
+
+    ``extra`` adds diagnostic columns (for example other window expressions
+    over the same series), computed in the same window pass and kept last.
+    """
     indicators = indicator_columns(dimension)
     enriched = with_calendar(enrich_with_year(daily, dimension, spec.date), spec.date)
-    return row_lags(enriched, spec).select(*feature_columns(spec, indicators))
+    lagged = row_lags(enriched, spec)
+    if extra:
+        lagged = lagged.withColumns(extra)
+    return lagged.select(*feature_columns(spec, indicators), *(extra or {}))
 
 
-def feature_rows(daily: DataFrame, dimension: DataFrame, spec: SeriesSpec = SHELTER_SERIES) -> DataFrame:
+def feature_rows(
+    daily: DataFrame,
+    dimension: DataFrame,
+    spec: SeriesSpec = SHELTER_SERIES,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
     """Feature rows of clean daily series.
 
     Lags are taken over all clean rows first, then any row with a NULL in an
     output column is dropped: the first rows of each series, days whose year
     has no indicators, and rows next to a missing value.
     """
-    rows = all_feature_rows(daily, dimension, spec)
-    return rows.dropna(how="any", subset=rows.columns)
+    rows = all_feature_rows(daily, dimension, spec, extra)
+    checked = [c for c in rows.columns if c not in (extra or {})]
+    return rows.dropna(how="any", subset=checked)

@@ -54,7 +54,8 @@ def collapse_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
 def ingest_census(raw: DataFrame, materialize=None) -> Ingested:
     """Raw census export → one typed row per (shelter_id, date_of_census).
 
-    A row whose day text cannot be read is rejected as ``bad_date``. Rows
+    A row whose day text cannot be read is rejected as ``bad_date``. Rejected
+    rows keep every input column, the parsed ``census_day`` and a reason. Rows
     equal in shelter, day and all seven counts count once whatever their
     record_id; a key whose rows disagree is rejected whole as ``conflict``.
     Counts are kept exactly as given (nulls, zeros and negatives included).
@@ -74,7 +75,7 @@ def ingest_census(raw: DataFrame, materialize=None) -> Ingested:
         .unionByName(
             dated.join(conflict_keys, [SHELTER, "_day"], "left_semi").withColumn(REASON, F.lit("conflict"))
         )
-        .drop("_day")
+        .withColumnRenamed("_day", "census_day")
     )
     return Ingested(clean, rejected)
 

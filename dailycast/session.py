@@ -9,6 +9,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,16 +42,18 @@ def build_session(app_name: str = "dailycast", master: str | None = None) -> Spa
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the directory set on the SparkContext at run time. There is
-    deliberately no local default: on a cluster every executor must see it.
+    Falls back to the directory set on the SparkContext at run time. Only a
+    local-mode session (tests, a laptop) without either gets a new temporary
+    folder of its own; on a cluster the setting is required, because every
+    executor must reach the folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="dailycast-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
