@@ -72,17 +72,20 @@ INDICATOR_LIST = (
     "city_average_wage_rate, city_personal_income, city_real_gross_product, u_s_consumer_price_index_all_items"
 )
 
-# Every clean row with its features, before incomplete rows are dropped.
-ALL_FEATURE_ROWS_CTE = CLEAN_DAILY_CTE + "," + ANNUAL_DIMENSION_CTE + f""",
+def feature_rows_cte(source: str, keys: str = "shelter_id") -> str:
+    """CTEs ``all_features`` and ``features`` over the daily rows of CTE ``source`` (needs ``annual``)."""
+    partition = f"PARTITION BY s.{keys} " if keys else ""
+    key_select = f"s.{keys}, " if keys else ""
+    return f"""
 all_features AS (
-    SELECT c.shelter_id, c.date_of_census,
+    SELECT {key_select}s.date_of_census,
         total_adults_in_shelter, single_adult_men_in_shelter, single_adult_women_in_shelter,
         families_with_children_in_shelter, total_children_in_shelter,
         {INDICATOR_LIST},
-        CAST(year(c.date_of_census) AS INTEGER) AS year,
-        CAST(month(c.date_of_census) AS INTEGER) AS month,
-        CAST(isodow(c.date_of_census) - 1 AS INTEGER) AS day_of_week,
-        CAST(isodow(c.date_of_census) >= 6 AS INTEGER) AS is_weekend,
+        CAST(year(s.date_of_census) AS INTEGER) AS year,
+        CAST(month(s.date_of_census) AS INTEGER) AS month,
+        CAST(isodow(s.date_of_census) - 1 AS INTEGER) AS day_of_week,
+        CAST(isodow(s.date_of_census) >= 6 AS INTEGER) AS is_weekend,
         CAST(lag(total_children_in_shelter, 1) OVER w AS DOUBLE) AS children_lag_1,
         CAST(lag(total_children_in_shelter, 7) OVER w AS DOUBLE) AS children_lag_7,
         CAST(lag(total_adults_in_shelter, 1) OVER w AS DOUBLE) AS total_adults_in_shelter_lag_1,
@@ -90,11 +93,15 @@ all_features AS (
         CAST(lag(single_adult_women_in_shelter, 1) OVER w AS DOUBLE) AS single_adult_women_in_shelter_lag_1,
         CAST(lag(families_with_children_in_shelter, 1) OVER w AS DOUBLE)
             AS families_with_children_in_shelter_lag_1
-    FROM clean_daily c LEFT JOIN annual a ON a.join_year = year(c.date_of_census)
-    WINDOW w AS (PARTITION BY c.shelter_id ORDER BY c.date_of_census)
+    FROM {source} s LEFT JOIN annual a ON a.join_year = year(s.date_of_census)
+    WINDOW w AS ({partition}ORDER BY s.date_of_census)
 ),
 features AS (
     SELECT * FROM all_features WHERE COLUMNS(*) IS NOT NULL
 )"""
 
+
+# Every clean row with its features (all_features), and the complete ones (features).
+ALL_FEATURE_ROWS_CTE = CLEAN_DAILY_CTE + "," + ANNUAL_DIMENSION_CTE + "," + feature_rows_cte("clean_daily")
+
 FEATURE_ROWS_SQL = f"WITH {ALL_FEATURE_ROWS_CTE}\nSELECT * FROM features"

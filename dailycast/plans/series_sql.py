@@ -1,6 +1,12 @@
 """DuckDB SQL stating what the per-series jobs return (raw tables registered as views)."""
 
-from dailycast.plans.backfill_sql import ALL_FEATURE_ROWS_CTE, ANNUAL_DIMENSION_CTE, CLEAN_DAILY_CTE, INDICATOR_LIST
+from dailycast.plans.backfill_sql import (
+    ALL_FEATURE_ROWS_CTE,
+    ANNUAL_DIMENSION_CTE,
+    CLEAN_DAILY_CTE,
+    INDICATOR_LIST,
+    feature_rows_cte,
+)
 
 SERIES_ROW_LAGS_SQL = f"""WITH {CLEAN_DAILY_CTE}
 SELECT shelter_id, date_of_census, total_children_in_shelter,
@@ -119,24 +125,7 @@ citywide AS (
 
 CITYWIDE_DAILY_SERIES_SQL = f"WITH {CITYWIDE_DAILY_CTE}\nSELECT * FROM citywide"
 
-CITYWIDE_FEATURE_ROWS_SQL = f"""WITH {CITYWIDE_DAILY_CTE}, {ANNUAL_DIMENSION_CTE},
-all_features AS (
-    SELECT c.date_of_census,
-        total_adults_in_shelter, single_adult_men_in_shelter, single_adult_women_in_shelter,
-        families_with_children_in_shelter, total_children_in_shelter,
-        {INDICATOR_LIST},
-        CAST(year(c.date_of_census) AS INTEGER) AS year,
-        CAST(month(c.date_of_census) AS INTEGER) AS month,
-        CAST(isodow(c.date_of_census) - 1 AS INTEGER) AS day_of_week,
-        CAST(isodow(c.date_of_census) >= 6 AS INTEGER) AS is_weekend,
-        CAST(lag(total_children_in_shelter, 1) OVER w AS DOUBLE) AS children_lag_1,
-        CAST(lag(total_children_in_shelter, 7) OVER w AS DOUBLE) AS children_lag_7,
-        CAST(lag(total_adults_in_shelter, 1) OVER w AS DOUBLE) AS total_adults_in_shelter_lag_1,
-        CAST(lag(single_adult_men_in_shelter, 1) OVER w AS DOUBLE) AS single_adult_men_in_shelter_lag_1,
-        CAST(lag(single_adult_women_in_shelter, 1) OVER w AS DOUBLE) AS single_adult_women_in_shelter_lag_1,
-        CAST(lag(families_with_children_in_shelter, 1) OVER w AS DOUBLE)
-            AS families_with_children_in_shelter_lag_1
-    FROM citywide c LEFT JOIN annual a ON a.join_year = year(c.date_of_census)
-    WINDOW w AS (ORDER BY c.date_of_census)
+CITYWIDE_FEATURE_ROWS_SQL = (
+    f"WITH {CITYWIDE_DAILY_CTE}, {ANNUAL_DIMENSION_CTE}, {feature_rows_cte('citywide', keys='')}\n"
+    "SELECT * FROM features"
 )
-SELECT * FROM all_features WHERE COLUMNS(*) IS NOT NULL"""

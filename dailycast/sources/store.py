@@ -100,26 +100,45 @@ def write_partitions(df: DataFrame, path: str, partition_by: str = MONTH) -> Non
     )
 
 
-def upsert(spark: SparkSession, new: DataFrame, path: str, keys: list[str], day: str = DAY) -> None:
+def read_partitions(spark: SparkSession, path: str, values: list, partition_by: str = MONTH) -> DataFrame | None:
+    """Only the listed partitions of the table at ``path``; None when none of them exists.
+
+    Reading the partition directories directly lists just those folders,
+    not the whole table, which keeps a daily upsert's cost independent of
+    how much history is stored.
+    """
+    pattern = f"{path}/{partition_by}={{{','.join(str(v) for v in values)}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def upsert(
+    spark: SparkSession, new: DataFrame, path: str, keys: list[str], day: str = DAY, materialized: bool = False
+) -> None:
     """Insert or replace ``new`` rows by ``keys`` in the month-partitioned table at ``path``.
 
-    ``new`` must hold one row per key. When the table exists, ``new`` is
-    checkpointed first because it is read twice, and the list of touched
-    months, bounded by the calendar, is the only thing collected to the
-    driver. Rows are rebalanced by month before writing so each month gets
-    a few evenly sized files, splitting months that are large.
+    ``new`` must hold one row per key. It is checkpointed first because it
+    is read twice (callers pass ``materialized=True`` when it already is).
+    The touched months, bounded by the calendar, are the only thing
+    collected to the driver; only their partitions are read and rewritten.
+    Rows are rebalanced by month before writing so each month gets a few
+    evenly sized files, splitting months that are large.
     """
     new = with_month(new, day)
-    old = read_if_exists(spark, path)
+    if not materialized:
+        new = new.checkpoint()
+    months = sorted(r[0] for r in new.select(MONTH).distinct().collect())
+    if not months:
+        return
+    old = read_partitions(spark, path, months)
     if old is None:
         write_partitions(new, path)
         return
-    new = new.checkpoint()
-    months = [r[0] for r in new.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    touched = old.where(F.col(MONTH).isin(months))
-    kept = touched.join(new.select(*keys), keys, "left_anti")
+    kept = old.join(new.select(*keys), keys, "left_anti")
     write_partitions(kept.unionByName(new.select(*old.columns)), path)
 
 
