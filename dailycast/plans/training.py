@@ -34,8 +34,9 @@ DESCRIPTION = (
 
 
 def registry(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The model registry shared by jobs over one data folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """The model registry shared by jobs over one data folder and one set of model settings."""
+    identity = f"{data_dir.rstrip('/')}|{sorted(gbt.GBT_PARAMS.items())}|{gbt.MAX_BINS}"
+    digest = hashlib.sha1(identity.encode()).hexdigest()[:12]
     return Warehouse(f"{shared_root(spark)}/dailycast/registry-{digest}")
 
 

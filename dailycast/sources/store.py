@@ -142,6 +142,26 @@ def upsert(
     write_partitions(kept.unionByName(new.select(*old.columns)), path)
 
 
+BUCKET = "key_bucket"
+
+
+def upsert_keyed_buckets(
+    spark: SparkSession, new: DataFrame, path: str, keys: list[str], buckets: int = 64
+) -> None:
+    """Keyed upsert for tables without a date, partitioned by a hash bucket of the keys.
+
+    Only the buckets holding new keys are read and rewritten, so each
+    upsert touches about ``min(new keys, buckets)`` of ``buckets`` folders.
+    """
+    new = new.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets))).checkpoint()
+    touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    old = read_partitions(spark, path, touched, partition_by=BUCKET)
+    merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    write_partitions(merged, path, partition_by=BUCKET)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = MONTH) -> None:
     """Write a whole table, replacing what was there (used by full rebuilds)."""
     writer = df.write.mode("overwrite")
