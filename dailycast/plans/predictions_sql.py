@@ -103,3 +103,10 @@ SELECT l.shelter_id, l.date_of_census, l.predicted_children_in_shelter,
     l.model_version, l.logged_at,
     l.total_children_in_shelter IS NULL AND c.total_children_in_shelter IS NOT NULL AS filled
 FROM log l LEFT JOIN clean_daily c ON c.shelter_id = l.shelter_id AND c.date_of_census = l.date_of_census"""
+
+# The newest row per shelter without display formatting (what the forecast stream keeps).
+LATEST_FORECAST_ROWS_SQL = f"""WITH {LOG_CTE}
+SELECT shelter_id, date_of_census, predicted_children_in_shelter AS predicted_children
+FROM log
+QUALIFY row_number() OVER (PARTITION BY shelter_id
+    ORDER BY date_of_census DESC, logged_at DESC, predicted_children_in_shelter DESC) = 1"""
