@@ -66,7 +66,8 @@ deduped AS (
 PREDICTION_LOG_DEDUPE_SQL = f"WITH {DEDUPED_LOG_CTE}\nSELECT * FROM deduped"
 
 PREDICTION_HISTORY_SQL = f"""WITH {LOG_CTE}
-SELECT row_number() OVER (ORDER BY shelter_id, date_of_census, logged_at, predicted_children_in_shelter) AS position,
+SELECT row_number() OVER (ORDER BY shelter_id, date_of_census, logged_at, predicted_children_in_shelter,
+        total_children_in_shelter ASC NULLS FIRST) AS position,
     shelter_id, date_of_census AS date, predicted_children_in_shelter AS Predicted,
     total_children_in_shelter AS Actual, logged_at
 FROM log"""
