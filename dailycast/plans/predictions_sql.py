@@ -111,3 +111,10 @@ SELECT shelter_id, date_of_census, predicted_children_in_shelter AS predicted_ch
 FROM log
 QUALIFY row_number() OVER (PARTITION BY shelter_id
     ORDER BY date_of_census DESC, logged_at DESC, predicted_children_in_shelter DESC) = 1"""
+
+FORECAST_COMPARISON_TABLE_SQL = f"""WITH {LOG_CTE}
+SELECT shelter_id, date_of_census AS date, 'Predicted' AS "Type",
+    predicted_children_in_shelter AS "Children Count" FROM log
+UNION ALL
+SELECT shelter_id, date_of_census AS date, 'Actual' AS "Type",
+    total_children_in_shelter AS "Children Count" FROM log"""

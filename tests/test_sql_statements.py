@@ -61,6 +61,7 @@ CASES = [
     (predictions.model_version_comparison, predictions_sql.MODEL_VERSION_COMPARISON_SQL),
     (predictions.prediction_log_dedupe, predictions_sql.PREDICTION_LOG_DEDUPE_SQL),
     (predictions.prediction_history, predictions_sql.PREDICTION_HISTORY_SQL),
+    (predictions.forecast_comparison_table, predictions_sql.FORECAST_COMPARISON_TABLE_SQL),
     (predictions.predicted_vs_actual_by_borough, predictions_sql.PREDICTED_VS_ACTUAL_BY_BOROUGH_SQL),
     (predictions.prediction_coverage, predictions_sql.PREDICTION_COVERAGE_SQL),
     (predictions.prediction_actuals_fill, predictions_sql.PREDICTION_ACTUALS_FILL_SQL),
