@@ -1,10 +1,10 @@
 """Cleaning raw census exports and API feed records into typed daily rows.
 
-Duplicate handling is built on one aggregate per (shelter, day): the least
-and greatest tuple of the seven counts. Copies agree exactly when the two
-are null-safe equal, so a key's versions are compared without collecting
-them. Because ``min``/``max`` aggregate partially on the map side, a key
-copied millions of times still sends one row per map task to the shuffle.
+Duplicate handling is built on one aggregate per (shelter, day) that tells
+whether all of a key's rows carry the same seven counts, without collecting
+the versions. Because the aggregate combines partially on the map side, a
+key copied millions of times still sends one row per map task to the
+shuffle.
 """
 
 from __future__ import annotations
@@ -36,19 +36,24 @@ def collapse_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: the number of rows and whether all rows carry the same seven counts.
 
     Output columns: ``keys``, ``n_rows``, ``agree`` and the counts of the
-    agreed version (meaningful only when ``agree``).
+    agreed version (meaningful only when ``agree``). Rows agree on the tuple
+    exactly when every column is constant, and a column is constant (NULL
+    equal to NULL) when it is all NULL, or has no NULL and equal least and
+    greatest values. Those are plain ``count``/``min``/``max`` aggregates,
+    so the plan is a code-generated hash aggregate that combines on the map
+    side before the shuffle.
     """
-    per_key = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min(counts_struct()).alias("_lo"),
-        F.max(counts_struct()).alias("_hi"),
-    )
-    return per_key.select(
-        *keys,
-        "n_rows",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("agree"),
-        *[F.col(f"_lo.{c}").alias(c) for c in COUNTS],
-    )
+    n = F.count(F.lit(1))
+    aggs = [n.alias("n_rows")]
+    for c in COUNTS:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    per_key = rows.groupBy(*keys).agg(*aggs)
+    agree = F.lit(True)
+    for c in COUNTS:
+        filled = F.col(f"_n_{c}")
+        constant = (filled == 0) | ((filled == F.col("n_rows")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}")))
+        agree = agree & constant
+    return per_key.select(*keys, "n_rows", agree.alias("agree"), *[F.col(f"_lo_{c}").alias(c) for c in COUNTS])
 
 
 def ingest_census(raw: DataFrame, materialize=None) -> Ingested:
@@ -97,10 +102,11 @@ def validate_feed(raw: DataFrame, lenient: bool = False) -> Ingested:
     an unreadable day (``bad_date``), then, unless ``lenient``, a count that
     is neither missing nor a whole number (``bad_count``). In lenient mode
     such a count becomes NULL and ``count_errors`` says how many there were.
-    Copies of a record_key are equal in every column, so any one stands for
-    all; the de-duplication aggregates partially before the shuffle.
+    Copies of a record_key are equal in every column, so dropping rows that
+    are equal in every column keeps one record per key; that de-duplication
+    is a hash aggregate that combines on the map side before the shuffle.
     """
-    records = raw.dropDuplicates(["record_key"])
+    records = raw.distinct()
     statuses = [count_status(c).alias(f"_st_{c}") for c in COUNTS]
     typed = records.select(
         "*",
