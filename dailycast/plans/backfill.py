@@ -11,6 +11,7 @@ from dailycast.operators.ingest import ingest_census
 from dailycast.session import use_utc
 from dailycast.sources import tables
 from dailycast.sources.annual_cache import read_annual_cache, write_annual_cache
+from dailycast.sources.census_export import read_census_export
 from dailycast.sources.store import MONTH, Warehouse, overwrite_table, read_keyed, upsert, with_month, write_partitions
 
 KEY = [SHELTER, DAY]
@@ -21,9 +22,16 @@ def _warehouse(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.fresh(spark)
 
 
-def store_clean_census(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
-    """Write the clean daily table (month partitions) and the census quarantine."""
-    result = ingest_census(tables.census(spark, data_dir), materialize=lambda df: df.checkpoint())
+def store_clean_census(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, raw: DataFrame | None = None
+) -> None:
+    """Write the clean daily table (month partitions) and the census quarantine.
+
+    ``raw`` replaces the census table of ``data_dir`` (for example rows read
+    from export CSV files).
+    """
+    raw = tables.census(spark, data_dir) if raw is None else raw
+    result = ingest_census(raw, materialize=lambda df: df.checkpoint())
     write_partitions(with_month(result.clean), warehouse.daily)
     overwrite_table(result.rejected, warehouse.quarantine("census"), partition_by="reason")
 
@@ -40,6 +48,13 @@ def census_backfill_ingest(spark: SparkSession, data_dir: str, warehouse: Wareho
     return read_keyed(spark, wh.daily)
 
 
+def census_csv_ingest(spark: SparkSession, export_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The clean daily table built from census export CSV files with the export's own headers."""
+    wh = _warehouse(spark, warehouse)
+    store_clean_census(spark, export_dir, wh, raw=read_census_export(spark, export_dir))
+    return read_keyed(spark, wh.daily)
+
+
 def annual_indicator_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Wide annual dimension of averaged economic forecasts, also written to its CSV cache."""
     wh = _warehouse(spark, warehouse)
@@ -94,6 +109,7 @@ __all__ = [
     "annual_dimension_reload",
     "annual_indicator_build",
     "census_backfill_ingest",
+    "census_csv_ingest",
     "feature_table_backfill",
     "features_in_memory",
     "prepare_warehouse",

@@ -6,6 +6,7 @@ from dailycast.plans import backfill, daily, feed, predictions, quality, rollups
 
 JOBS = {
     "census_backfill_ingest": backfill.census_backfill_ingest,
+    "census_csv_ingest": backfill.census_csv_ingest,
     "annual_indicator_build": backfill.annual_indicator_build,
     "annual_dimension_reload": backfill.annual_dimension_reload,
     "feature_table_backfill": backfill.feature_table_backfill,
