@@ -85,6 +85,19 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.drop(MONTH)
 
 
+def read_since(spark: SparkSession, path: str, since, day: str = DAY) -> DataFrame | None:
+    """Rows of a keyed table dated on or after ``since`` (a date or timestamp).
+
+    The bound is applied to the month partition column as well as to the
+    day, so months before it are pruned from the scan.
+    """
+    df = read_if_exists(spark, path)
+    if df is None:
+        return None
+    bound = F.lit(since).cast("timestamp")
+    return df.where((F.col(MONTH) >= F.trunc(F.to_date(bound), "month")) & (F.col(day) >= bound)).drop(MONTH)
+
+
 def with_month(df: DataFrame, day: str = DAY) -> DataFrame:
     return df if MONTH in df.columns else df.withColumn(MONTH, month_start(day))
 

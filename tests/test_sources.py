@@ -8,9 +8,11 @@ import pytest
 
 from dailycast.operators.ingest import validate_feed
 from dailycast.sources.census_export import EXPORT_HEADERS, normalize_header, read_census_export, write_census_export
-from dailycast.sources.store import Warehouse
+from dailycast.sources.landed_feed import read_landed_feed
+from dailycast.sources.store import Warehouse, read_since, upsert
 from dailycast.sources.tables import CENSUS_FEED, SHELTER_CENSUS
 from dailycast.streaming.feed_stream import validate_stream
+from tests.conftest import plan_text
 
 
 def census_rows():
@@ -61,3 +63,26 @@ def test_feed_landed_as_json_streams_like_parquet(spark, tmp_path):
     assert {r["record_key"]: r["date_of_census"] for r in got} == {
         "a": dt.datetime(2024, 5, 31), "c": dt.datetime(2024, 6, 1),
     }
+
+
+def test_landed_feed_range_keeps_unreadable_days(spark, tmp_path):
+    # Made-up landed API records spanning three days, one with an unreadable day.
+    fetched = dt.datetime(2024, 6, 3)
+    rows = [
+        (k, "7", d, "1", "2", "3", "0", "0", "1", "0", fetched)
+        for k, d in [("a", "2024-05-31"), ("b", "2024-06-01T10:00:00Z"), ("c", "2024-06-02"), ("d", "junk")]
+    ]
+    path = str(tmp_path / "landed")
+    spark.createDataFrame(rows, CENSUS_FEED).write.json(path)
+    got = read_landed_feed(spark, path, day_from="2024-06-01", day_to="2024-06-01")
+    assert sorted(r["record_key"] for r in got.collect()) == ["b", "d"]
+
+
+def test_read_since_prunes_months(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    schema = "shelter_id bigint, date_of_census timestamp, v long"
+    rows = [(1, dt.datetime(2024, m, 15), m) for m in range(1, 7)]
+    upsert(spark, spark.createDataFrame(rows, schema), wh.daily, ["shelter_id", "date_of_census"])
+    recent = read_since(spark, wh.daily, dt.datetime(2024, 4, 20))
+    assert sorted(r["v"] for r in recent.collect()) == [5, 6]
+    assert any("PartitionFilters" in line and "census_month" in line for line in plan_text(recent).splitlines())
