@@ -12,7 +12,7 @@ from dailycast.session import use_utc
 from dailycast.sources import tables
 from dailycast.sources.annual_cache import read_annual_cache, write_annual_cache
 from dailycast.sources.census_export import read_census_export
-from dailycast.sources.store import MONTH, Warehouse, overwrite_table, read_keyed, upsert, with_month, write_partitions
+from dailycast.sources.store import Warehouse, overwrite_table, read_keyed, upsert, with_month, write_partitions
 
 KEY = [SHELTER, DAY]
 
@@ -102,17 +102,3 @@ def features_in_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     daily = ingest_census(tables.census(spark, data_dir)).clean
     return feature_rows(daily, annual_dimension(tables.forecasts(spark, data_dir)))
-
-
-__all__ = [
-    "MONTH",
-    "annual_dimension_reload",
-    "annual_indicator_build",
-    "census_backfill_ingest",
-    "census_csv_ingest",
-    "feature_table_backfill",
-    "features_in_memory",
-    "prepare_warehouse",
-    "store_clean_census",
-    "store_features",
-]

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailycast.columns import CITYWIDE_SERIES, DAY, SHELTER, SHELTER_SERIES, TARGET, SeriesSpec
+from dailycast.columns import CITYWIDE_SERIES, DAY, SHELTER, TARGET
 from dailycast.operators import model as gbt
 from dailycast.operators.features import model_features
 from dailycast.operators.holdout import holdout_split as split_holdout
@@ -225,29 +225,8 @@ def model_run_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def citywide_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-series case: the same regressor fit and evaluated on the citywide totals."""
     use_utc(spark)
-    spec: SeriesSpec = CITYWIDE_SERIES
+    spec = CITYWIDE_SERIES
     features = model_features(indicator_columns(dimension(spark, data_dir)), spec)
     split = split_holdout(citywide_features(spark, data_dir), spec).checkpoint()
     model = gbt.fit(split.where(F.col("split") == "train"), features)
     return _evaluate(gbt.score(model, split))
-
-
-__all__ = [
-    "MODEL_NAME",
-    "MODEL_VERSION",
-    "SHELTER_SERIES",
-    "citywide_model_train",
-    "feature_importance_top5",
-    "feature_table_scoring",
-    "feature_vectors",
-    "holdout_split",
-    "mean_baseline_metrics",
-    "model_reload_scoring",
-    "model_run_log",
-    "model_train_evaluate",
-    "per_shelter_holdout_metrics",
-    "persistence_baseline_metrics",
-    "registry",
-    "split_row_counts",
-    "trained_model",
-]
