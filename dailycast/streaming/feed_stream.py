@@ -15,17 +15,38 @@ BATCH = "batch_id"
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_batch: int | None = None):
-    """Landed feed files as a stream with the all-text schema, copies of a record_key dropped.
+    """Landed feed files as a stream with the all-text schema.
 
-    ``dropDuplicates`` keeps every key seen in the checkpointed state, so a
-    record delivered again in any later batch is ignored exactly. The files
-    are taken oldest first, ``files_per_batch`` at a time (all that are
-    waiting when None).
+    The files are taken oldest first, ``files_per_batch`` at a time (all
+    that are waiting when None). Copies are removed per micro-batch by
+    :func:`unseen_records`.
     """
     reader = spark.readStream.schema(CENSUS_FEED).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing_dir).dropDuplicates(["record_key"])
+    return reader.load(landing_dir)
+
+
+def unseen_records(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """One row per record_key of the micro-batch that no earlier micro-batch has taken, materialised.
+
+    Copies of a record are equal in every column, so ``distinct`` removes
+    them with a map-side aggregate: a key copied many times never lands in
+    one task. Keys taken before are the ``seen`` table written by earlier
+    micro-batches; only those that occur in this batch are read back (a
+    semi join against the batch's keys), so nothing about past keys is
+    held in memory between batches. A replayed micro-batch ignores its own
+    earlier entry, so it takes the same records again. The batch's keys are
+    recorded under its id before it is processed.
+    """
+    records = batch.distinct().checkpoint()
+    seen = read_if_exists(spark, seen_path)
+    if seen is not None:
+        earlier = seen.where(F.col(BATCH) < batch_id).select("record_key")
+        taken = earlier.join(records.select("record_key"), "record_key", "left_semi").distinct()
+        records = records.join(taken, "record_key", "left_anti").checkpoint()
+    write_partitions(records.select("record_key").withColumn(BATCH, F.lit(batch_id)), seen_path, partition_by=BATCH)
+    return records
 
 
 def _run(query) -> None:
@@ -50,7 +71,7 @@ def validate_stream(
     rejected_path = warehouse.quarantine("feed_stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = validate_feed(batch)
+        result = validate_feed(unseen_records(spark, batch, warehouse.table("seen_feed_keys"), batch_id))
         write_partitions(result.clean.withColumn(BATCH, F.lit(batch_id)), accepted_path, partition_by=BATCH)
         write_partitions(result.rejected.withColumn(BATCH, F.lit(batch_id)), rejected_path, partition_by=BATCH)
 
@@ -88,7 +109,7 @@ def update_stream(
     log = warehouse.runs("stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = validate_feed(batch)
+        result = validate_feed(unseen_records(spark, batch, warehouse.table("seen_update_keys"), batch_id))
         if not result.rejected.isEmpty():
             write_partitions(
                 result.rejected.withColumn(BATCH, F.lit(batch_id)), warehouse.quarantine("feed_stream"),
