@@ -80,3 +80,16 @@ def test_scoring_is_per_row_and_repeatable(fitted):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert len({r[2] for r in first}) > 1
     assert {(r[SHELTER], r[DAY]) for r in first} == {(r[SHELTER], r[DAY]) for r in rows.collect()}
+
+
+def test_metrics_agree_with_regression_evaluator(fitted):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from dailycast.operators.metrics import error_metrics
+
+    split, _, model = fitted
+    scored = gbt.score(model, split.where("split = 'test'")).withColumn("label", F.col(TARGET).cast("double"))
+    ours = error_metrics(scored, F.col("prediction") - F.col(TARGET)).first()
+    for name in ("rmse", "mae", "mse"):
+        theirs = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=name).evaluate(scored)
+        assert math.isclose(ours[name], theirs, rel_tol=1e-9)

@@ -208,3 +208,13 @@ def test_feature_plan_broadcasts_the_dimension_and_shares_one_window(spark):
 def test_lag_names_follow_spec():
     assert SHELTER_SERIES.lag_names[:2] == ["children_lag_1", "children_lag_7"]
     assert SHELTER_SERIES.max_lag == 7
+
+
+def test_ingest_ignores_input_order_and_partitioning(spark, odd_dir):
+    from dailycast.sources import tables
+
+    raw = tables.census(spark, odd_dir)
+    shuffled = raw.repartition(7).orderBy(F.rand(seed=3))
+    a, b = ingest_census(raw), ingest_census(shuffled)
+    assert sorted(map(tuple, a.clean.collect())) == sorted(map(tuple, b.clean.collect()))
+    assert sorted(map(tuple, a.rejected.collect()), key=repr) == sorted(map(tuple, b.rejected.collect()), key=repr)
