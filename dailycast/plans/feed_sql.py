@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the feed jobs return (raw tables registered as views)."""
 
-from dailycast.plans.backfill_sql import CLEAN_DAILY_CTE, COUNT_LIST
+from dailycast.plans.backfill_sql import ANNUAL_DIMENSION_CTE, CLEAN_DAILY_CTE, COUNT_LIST, feature_rows_cte
 
 COUNTS = COUNT_LIST.split(", ")
 
@@ -114,14 +114,23 @@ FROM shelters s LEFT JOIN seen n ON n.shelter_id = s.shelter_id
 WHERE s.opened_on <= DATE '2026-12-31' AND (s.closed_on IS NULL OR s.closed_on > DATE '2026-12-31')
     AND (n.last_day IS NULL OR date_diff('day', CAST(n.last_day AS DATE), DATE '2026-12-31') > 3)"""
 
-DAILY_TABLE_UPSERT_SQL = f"""WITH {CLEAN_DAILY_CTE}, {ACCEPTED_FEED_CTE},
+UPSERTED_DAILY_CTE = f"""{CLEAN_DAILY_CTE}, {ACCEPTED_FEED_CTE},
 batch_versions AS (SELECT DISTINCT shelter_id, date_of_census, {COUNT_LIST} FROM accepted_feed),
 batch AS (
     SELECT * FROM batch_versions SEMI JOIN (
         SELECT shelter_id, date_of_census FROM batch_versions GROUP BY ALL HAVING count(*) = 1
     ) k USING (shelter_id, date_of_census)
+),
+upserted AS (
+    SELECT shelter_id, date_of_census, {COUNT_LIST} FROM clean_daily
+        ANTI JOIN batch USING (shelter_id, date_of_census)
+    UNION ALL
+    SELECT shelter_id, date_of_census, {COUNT_LIST} FROM batch
+)"""
+
+DAILY_TABLE_UPSERT_SQL = f"WITH {UPSERTED_DAILY_CTE}\nSELECT * FROM upserted"
+
+# Feature rows of the daily table after the batch: what a refreshed feature table holds.
+REFRESHED_FEATURES_SQL = (
+    f"WITH {UPSERTED_DAILY_CTE}, {ANNUAL_DIMENSION_CTE}, {feature_rows_cte('upserted')}\nSELECT * FROM features"
 )
-SELECT shelter_id, date_of_census, {COUNT_LIST} FROM clean_daily
-    ANTI JOIN batch USING (shelter_id, date_of_census)
-UNION ALL
-SELECT shelter_id, date_of_census, {COUNT_LIST} FROM batch"""

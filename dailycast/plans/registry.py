@@ -37,6 +37,7 @@ JOBS = {
     "skipped_restatements": feed.skipped_restatements,
     "stalled_series": feed.stalled_series,
     "daily_table_upsert": feed.daily_table_upsert,
+    "feature_refresh_after_upsert": feed.feature_refresh_after_upsert,
     "prediction_error_metrics": predictions.prediction_error_metrics,
     "prediction_accuracy_by_month": predictions.prediction_accuracy_by_month,
     "largest_prediction_errors": predictions.largest_prediction_errors,

@@ -155,6 +155,34 @@ def upsert(
     write_partitions(kept.unionByName(new.select(*old.columns)), path)
 
 
+def replace_keys(
+    spark: SparkSession, new: DataFrame, replaced: DataFrame, path: str, keys: list[str], day: str = DAY
+) -> None:
+    """Replace every row whose key is in ``replaced`` by the rows of ``new`` (a subset of those keys).
+
+    Keys in ``replaced`` without a row in ``new`` are deleted. Only the
+    months of the replaced keys are read and rewritten. Both inputs must be
+    materialised, as each is read twice.
+    """
+    replaced = with_month(replaced.select(*keys), day)
+    months = sorted(r[0] for r in replaced.select(MONTH).distinct().collect())
+    if not months:
+        return
+    new = with_month(new, day)
+    old = read_partitions(spark, path, months)
+    if old is None:
+        write_partitions(new, path)
+        return
+    merged = old.join(replaced.select(*keys), keys, "left_anti").unionByName(new.select(*old.columns)).checkpoint()
+    before = {r[0] for r in old.select(MONTH).distinct().collect()}
+    after = {r[0] for r in merged.select(MONTH).distinct().collect()}
+    if before - after:
+        # Dynamic overwrite only replaces months that receive rows, so a month left
+        # empty would keep its old rows; refuse rather than leave stale rows behind.
+        raise RuntimeError(f"replacing keys would empty month partitions {sorted(before - after)} of {path}")
+    write_partitions(merged, path)
+
+
 BUCKET = "key_bucket"
 
 

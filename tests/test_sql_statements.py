@@ -55,6 +55,7 @@ CASES = [
     (feed.skipped_restatements, feed_sql.SKIPPED_RESTATEMENTS_SQL),
     (feed.stalled_series, feed_sql.STALLED_SERIES_SQL),
     (feed.daily_table_upsert, feed_sql.DAILY_TABLE_UPSERT_SQL),
+    (feed.feature_refresh_after_upsert, feed_sql.REFRESHED_FEATURES_SQL),
     (predictions.prediction_error_metrics, predictions_sql.PREDICTION_ERROR_METRICS_SQL),
     (predictions.prediction_accuracy_by_month, predictions_sql.PREDICTION_ACCURACY_BY_MONTH_SQL),
     (predictions.largest_prediction_errors, predictions_sql.LARGEST_PREDICTION_ERRORS_SQL),
