@@ -218,3 +218,23 @@ def test_ingest_ignores_input_order_and_partitioning(spark, odd_dir):
     a, b = ingest_census(raw), ingest_census(shuffled)
     assert sorted(map(tuple, a.clean.collect())) == sorted(map(tuple, b.clean.collect()))
     assert sorted(map(tuple, a.rejected.collect()), key=repr) == sorted(map(tuple, b.rejected.collect()), key=repr)
+
+
+def test_replace_keys_deletes_missing_rows_and_guards_empty_months(spark, tmp_path):
+    from dailycast.sources.store import replace_keys
+
+    wh = Warehouse(str(tmp_path))
+    schema = f"{SHELTER} bigint, {DAY} timestamp, v string"
+    jan, jan2, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 6), dt.datetime(2024, 2, 5)
+    upsert(spark, spark.createDataFrame([(1, jan, "a"), (1, jan2, "b"), (2, feb, "c")], schema), wh.daily, [SHELTER, DAY])
+    replaced = spark.createDataFrame([(1, jan), (1, jan2)], f"{SHELTER} bigint, {DAY} timestamp")
+    replace_keys(spark, spark.createDataFrame([(1, jan, "z")], schema), replaced, wh.daily, [SHELTER, DAY])
+    assert sorted((r[DAY], r["v"]) for r in read_keyed(spark, wh.daily).collect()) == [(jan, "z"), (feb, "c")]
+    only_feb = spark.createDataFrame([(2, feb)], f"{SHELTER} bigint, {DAY} timestamp")
+    try:
+        replace_keys(spark, spark.createDataFrame([], schema), only_feb, wh.daily, [SHELTER, DAY])
+    except RuntimeError as err:
+        assert "empty month" in str(err)
+    else:
+        raise AssertionError("emptying a month must be refused")
+    assert sorted(r["v"] for r in read_keyed(spark, wh.daily).collect()) == ["c", "z"]
