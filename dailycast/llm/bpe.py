@@ -10,6 +10,7 @@ import base64
 import heapq
 import os
 import re
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +28,7 @@ PIECES = regex.compile(
 #: Stretches whose pieces don't depend on what stands around them: a word with the space before it, or white space.
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words a task remembers with their ids before it starts anew, and the longest that it remembers.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,23 +69,68 @@ def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[a:b]] for a, b in pairwise(bounds)]
 
 
-class WordIds(dict):
-    """Packed token ids by word, remembered for one task."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+def pair_ranks(ranks: dict[bytes, int]) -> dict[int, int]:
+    """The token that two adjacent tokens ``a`` and ``b`` merge into, by ``a << 32 | b``."""
+    return {
+        ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+        for token, rank in ranks.items()
+        for i in range(1, len(token))
+        if token[:i] in ranks and token[i:] in ranks
+    }
+
+
+def merge_short(ids: list[int], pairs: dict[int, int]) -> list[int]:
+    """What ``merge_ranked`` returns, from the ids of single bytes; quicker for short pieces, slow for long ones."""
+    merged = pairs.get
+    none = 1 << 32
+    near = [merged(a << 32 | b, none) for a, b in pairwise(ids)]
+    while near:
+        best = min(near)
+        if best == none:
+            break
+        i = near.index(best)
+        ids[i] = best
+        del ids[i + 1], near[i]
+        if i < len(near):
+            near[i] = merged(best << 32 | ids[i + 1], none)
+        if i:
+            near[i - 1] = merged(ids[i - 1] << 32 | best, none)
+    return ids
+
+
+class PackedIds(dict):
+    """Packed token ids by text, remembered for one task."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.ranks = ranks
+        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = [i for piece in PIECES.findall(word) for i in merge_ranked(piece.encode(), self.ranks)]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
+    def __missing__(self, text: str) -> bytes:
+        packed = self.encode(text)
+        if len(text) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = packed
+            self[text] = packed
         return packed
 
 
+def word_encoder(ranks: dict[bytes, int]) -> PackedIds:
+    """The ids of words, joined from those of their pieces, which many words share."""
+    packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+    single, pairs = [ranks[bytes([b])] for b in range(256)], pair_ranks(ranks)
+
+    def encode(piece: str) -> bytes:
+        data = piece.encode()
+        if data in ranks:
+            return packed[ranks[data]]
+        short = len(data) <= LONGEST_REMEMBERED
+        ids = merge_short([single[b] for b in data], pairs) if short else merge_ranked(data, ranks)
+        return b"".join([packed[i] for i in ids])
+
+    pieces = PackedIds(encode)
+    return PackedIds(lambda word: b"".join([pieces[piece] for piece in PIECES.findall(word)]))
+
+
 def decode_ids(packed: bytes, tokens: dict[int, bytes]) -> bytes:
     """The bytes that packed ids stand for."""
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -99,7 +145,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        known = WordIds(shared.value)
+        known = word_encoder(shared.value)
         tokens = {i: token for token, i in shared.value.items()}
 
         def compute(text):
