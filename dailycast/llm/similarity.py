@@ -5,12 +5,16 @@ order that holds for all documents. Documents with equal sets form one class. Cl
 become candidates if their prefixes meet in a first order and then in further ones too;
 the sets of the candidates left are compared in full. All orders put frequent tokens
 last, so that wording shared by many documents brings few candidates.
+
+A large group of near copies would still bring all its pairs. So each class is compared
+with the leaders of its tokens first, which ties most of a group together, and then only
+with classes that it isn't tied to yet.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailycast.llm.texts import (
@@ -33,6 +37,8 @@ FURTHER_ORDERS = 2
 FREQUENT_TOKENS = 200_000
 #: A token is reported as frequent by a task that sees it in so many documents of a batch.
 FREQUENT_IN_BATCH = 8
+#: Keys of 8 bytes that are sent to every task at most; beyond that, texts are shuffled to them.
+BROADCAST_ROWS = 4_000_000
 
 
 class Shingles:
@@ -113,35 +119,61 @@ def token_sets(texts: DataFrame, width: int, least_percent: int) -> DataFrame:
     return to_rows(texts, f"doc_id bigint, row bigint, node bigint, n int, prefix array<bigint>{further}", start)
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """(row_a, row_b, node_a, node_b) of the classes whose prefixes meet in every order."""
-    tokens = classes.select("node", F.explode("prefix").alias("token"))
-    met = (
-        tokens.withColumnRenamed("node", "node_a")
-        .join(tokens.withColumnRenamed("node", "node_b"), "token")
-        .where("node_a < node_b")
-        .select("node_a", "node_b")
-        .distinct()
-    )
+def may_be_alike(a: str, b: str, least_percent: int) -> Column:
+    """Whether two sets can still be alike, given the places of the first token that they share.
+
+    The tokens before it are not in the other set, so what follows bounds what they have in common.
+    """
+    common = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
+    return 100 * common >= least_percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
+
+
+def meeting_in_all_orders(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` (node_a, node_b) whose prefixes meet in the further orders too, with their rows."""
     further = [f"further_{k}" for k in range(FURTHER_ORDERS)]
-    sides = [
-        classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("node", "row", "n", *further)]) for side in "ab"
-    ]
-    meets = F.lit(True)
+    out, meets = pairs.distinct(), F.lit(True)
+    for side in "ab":
+        renamed = [F.col(c).alias(f"{c}_{side}") for c in ("node", "row", *further)]
+        out = out.join(classes.select(*renamed), f"node_{side}")
     for c in further:
         meets &= F.arrays_overlap(f"{c}_a", f"{c}_b")
-    return met.join(sides[0], "node_a").join(sides[1], "node_b").where(meets).select("node_a", "node_b", "row_a", "row_b", "n_a", "n_b")
+    return out.where(meets).select("node_a", "node_b", "row_a", "row_b")
+
+
+def leader_pairs(tokens: DataFrame, least_percent: int) -> DataFrame:
+    """Each class with the leaders of its prefix tokens: the class in whose order a token comes first."""
+    leaders = tokens.groupBy("token").agg(F.min(F.struct("at", "n", "node")).alias("leader")).select("token", "leader.*")
+    met = tokens.alias("x").join(leaders.alias("y"), "token").where("x.node <> y.node")
+    return met.where(may_be_alike("x", "y", least_percent)).select(
+        F.least("x.node", "y.node").alias("node_a"), F.greatest("x.node", "y.node").alias("node_b")
+    )
+
+
+def open_pairs(tokens: DataFrame, linked: DataFrame, least_percent: int) -> DataFrame:
+    """All classes that share a prefix token and aren't linked yet, directly or by way of others."""
+    rooted = tokens.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = stored(rooted.join(mixed.select("token"), "token"), "open-tokens")
+    met = left.alias("x").join(left.alias("y"), "token").where("x.node < y.node AND x.root <> y.root")
+    return met.where(may_be_alike("x", "y", least_percent)).select(
+        F.col("x.node").alias("node_a"), F.col("y.node").alias("node_b")
+    )
+
+
+def texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``. Up to BROADCAST_ROWS keys are sent to all tasks, so that no other text is shuffled."""
+    few = rows.count() <= BROADCAST_ROWS
+    return texts.select("row", "text").join(F.broadcast(rows) if few else rows, "row", "left_semi").distinct()
 
 
 def alike_pairs(texts: DataFrame, pairs: DataFrame, width: int, least_percent: int) -> DataFrame:
     """The pairs whose token sets are alike, found by comparing the whole sets."""
-    sized = pairs.where(100 * F.least("n_a", "n_b") >= least_percent * F.greatest("n_a", "n_b"))
-    by_row = texts.select("row", "text")
-    both = (
-        sized.join(by_row.withColumnRenamed("row", "row_a").withColumnRenamed("text", "text_a"), "row_a")
-        .join(by_row.withColumnRenamed("row", "row_b").withColumnRenamed("text", "text_b"), "row_b")
-        .select("node_a", "node_b", "text_a", "text_b")
-    )
+    pairs = stored(pairs, "candidates")
+    by_row = texts_of(texts, pairs.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct())
+    both = pairs
+    for side in "ab":
+        both = both.join(by_row.select(F.col("row").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")), f"row_{side}")
+    both = both.select("node_a", "node_b", "text_a", "text_b")
 
     def start():
         shingles = Shingles(width)
@@ -197,9 +229,12 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, least_percent: int = LEA
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     firsts = sets.where("node IS NOT NULL").groupBy("node").agg(F.min(place).alias("first"))
     owners = firsts.select(F.col("first.row").alias("row"), "node")
-    classes = sets.join(owners, ["node", "row"]).dropDuplicates(["node"])
-    links = alike_pairs(texts, stored(candidate_pairs(classes), "candidates"), width, least_percent)
-    linked = components(links)
+    classes = stored(sets.join(owners, ["node", "row"]).dropDuplicates(["node"]), "classes")
+    tokens = classes.select("node", "n", F.posexplode("prefix").alias("at", "token"))
+    led = meeting_in_all_orders(leader_pairs(tokens, least_percent), classes)
+    links = stored(alike_pairs(texts, led, width, least_percent), "links")
+    rest = meeting_in_all_orders(open_pairs(tokens, components(links), least_percent), classes)
+    linked = components(links.union(alike_pairs(texts, rest, width, least_percent)))
     roots = linked.join(firsts, "node").groupBy("root").agg(F.min("first").alias("top"))
     tops = linked.join(roots, "root").select("node", "top")
     lead = F.coalesce("top", "first", place)
