@@ -16,7 +16,7 @@ ROLES = ("system", "user", "assistant")
 #: The roles that may follow each state; a state is the role of the last turn written.
 NEXT = {"start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 STATES = tuple(NEXT)
-MERGE, RELABEL, NAME, INSERT = 1, 2, 1, 3
+MERGE, RELABEL, NAME, INSERT, SYSTEM = 1, 2, 1, 3, 3
 #: Turns are repaired in parts of so many turn numbers, so that no conversation has to fit into one task.
 PART_TURNS = 1024
 FAR = 10**9
@@ -25,10 +25,11 @@ FAR = 10**9
 def choices(state: str, role: str | None):
     """(cost, next state, action, role to write, empty turn to put before) for a turn read in ``state``.
 
-    A role that is none of the three costs NAME to replace, another one RELABEL.
+    A role that is none of the three costs NAME to replace, another one RELABEL, and
+    SYSTEM comes on top where a text is made instructions that it was not.
     """
     for new in ROLES:
-        change = 0 if new == role else RELABEL if role in ROLES else NAME
+        change = 0 if new == role else (RELABEL if role in ROLES else NAME) + SYSTEM * (new == "system")
         action = "keep" if new == role else "relabel"
         if new in NEXT[state]:
             yield change, new, action, new, None
