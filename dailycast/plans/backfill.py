@@ -12,7 +12,7 @@ from dailycast.session import use_utc
 from dailycast.sources import tables
 from dailycast.sources.annual_cache import read_annual_cache, write_annual_cache
 from dailycast.sources.census_export import read_census_export
-from dailycast.sources.store import Warehouse, overwrite_table, read_keyed, upsert, with_month, write_partitions
+from dailycast.sources.store import Warehouse, overwrite_table, read_if_exists, read_keyed, with_month
 
 KEY = [SHELTER, DAY]
 
@@ -28,11 +28,20 @@ def store_clean_census(
     """Write the clean daily table (month partitions) and the census quarantine.
 
     ``raw`` replaces the census table of ``data_dir`` (for example rows read
-    from export CSV files).
+    from export CSV files). A rerun replaces every row that came from the
+    last export, also where the new one has none for its key, and keeps the
+    days that the feed added since.
     """
     raw = tables.census(spark, data_dir) if raw is None else raw
     result = ingest_census(raw, materialize=lambda df: df.checkpoint())
-    write_partitions(with_month(result.clean), warehouse.daily)
+    clean = result.clean.checkpoint()
+    stored, exported = read_keyed(spark, warehouse.daily), read_if_exists(spark, warehouse.exported_keys)
+    daily = clean
+    if stored is not None:
+        known = clean.select(*KEY) if exported is None else exported.unionByName(clean.select(*KEY))
+        daily = clean.unionByName(stored.join(known, KEY, "left_anti").select(*clean.columns).checkpoint())
+    overwrite_table(with_month(daily), warehouse.daily)
+    overwrite_table(clean.select(*KEY), warehouse.exported_keys, partition_by=None)
     overwrite_table(result.rejected, warehouse.quarantine("census"), partition_by="reason")
 
 
@@ -41,7 +50,7 @@ def census_backfill_ingest(spark: SparkSession, data_dir: str, warehouse: Wareho
 
     Rows are read with an explicit schema; rejected rows keep all input
     columns plus a reason. The table is partitioned by month of the day and
-    a rerun replaces the months it covers instead of adding rows.
+    a rerun replaces what the last export brought and keeps what the feed added.
     """
     wh = _warehouse(spark, warehouse)
     store_clean_census(spark, data_dir, wh)
@@ -78,10 +87,10 @@ def prepare_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse)
 
 
 def store_features(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Derive feature rows from the stored daily table and upsert them by shelter and day."""
+    """Derive all feature rows from the stored daily table; rows of days that are gone go too."""
     daily = read_keyed(spark, warehouse.daily)
     dimension = read_annual_cache(spark, warehouse.annual_cache)
-    upsert(spark, feature_rows(daily, dimension), warehouse.features, KEY)
+    overwrite_table(with_month(feature_rows(daily, dimension)), warehouse.features)
 
 
 def feature_table_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from dailycast.plans.backfill import features_in_memory
 from dailycast.plans.common import dimension
 from dailycast.plans.series import citywide_features
 from dailycast.session import shared_root, use_utc
-from dailycast.sources.store import Warehouse, read_if_exists, upsert_small
+from dailycast.sources.store import Warehouse, upsert_small
 
 MODEL_NAME = "children_in_shelter_regressor"
 MODEL_VERSION = 1
@@ -188,8 +188,7 @@ def model_reload_scoring(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Holdout predictions of the model in memory next to those of the same model saved and loaded."""
     use_utc(spark)
     wh = warehouse or registry(spark, data_dir)
-    model = trained_model(spark, data_dir, wh)
-    gbt.save(model, wh.model(MODEL_NAME, MODEL_VERSION))
+    model, _ = train_and_register(spark, data_dir, wh)
     reloaded = gbt.load(wh.model(MODEL_NAME, MODEL_VERSION))
     split, _ = split_features(spark, data_dir)
     test = split.where(F.col("split") == "test").select(*split.columns)
@@ -213,12 +212,10 @@ def per_shelter_holdout_metrics(spark: SparkSession, data_dir: str, warehouse: W
 
 
 def model_run_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The keyed model runs table after recording the current model's run."""
+    """The keyed model runs table after fitting the model anew and recording that run."""
     use_utc(spark)
     wh = warehouse or registry(spark, data_dir)
-    trained_model(spark, data_dir, wh)
-    if read_if_exists(spark, wh.model_runs) is None:
-        train_and_register(spark, data_dir, wh)
+    train_and_register(spark, data_dir, wh)
     return spark.read.parquet(wh.model_runs).select("name", "version", "description", "input_example", "rmse", "mae")
 
 

@@ -40,6 +40,11 @@ class Warehouse:
     def daily(self) -> str:
         return self.table("daily")
 
+    @property
+    def exported_keys(self) -> str:
+        """Keys of the daily table that came from the last census export."""
+        return self.table("exported_keys")
+
     @property
     def features(self) -> str:
         return self.table("features")
@@ -176,11 +181,11 @@ def replace_keys(
     merged = old.join(replaced.select(*keys), keys, "left_anti").unionByName(new.select(*old.columns)).checkpoint()
     before = {r[0] for r in old.select(MONTH).distinct().collect()}
     after = {r[0] for r in merged.select(MONTH).distinct().collect()}
-    if before - after:
-        # Dynamic overwrite only replaces months that receive rows, so a month left
-        # empty would keep its old rows; refuse rather than leave stale rows behind.
-        raise RuntimeError(f"replacing keys would empty month partitions {sorted(before - after)} of {path}")
     write_partitions(merged, path)
+    nothing = spark.createDataFrame([], merged.drop(MONTH).schema)
+    for month in sorted(before - after):
+        # Dynamic overwrite only replaces months that receive rows; one left without any gets an empty file.
+        nothing.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 
 
 BUCKET = "key_bucket"
@@ -205,7 +210,7 @@ def upsert_keyed_buckets(
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = MONTH) -> None:
     """Write a whole table, replacing what was there (used by full rebuilds)."""
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dailycast.operators.ingest import validate_feed
 from dailycast.plans.daily import run_ordered_update, run_update
 from dailycast.session import use_utc
-from dailycast.sources.store import Warehouse, read_if_exists, write_partitions
+from dailycast.sources.store import Warehouse, read_if_exists, read_keyed, write_partitions
 from dailycast.sources.tables import CENSUS_FEED
 
 BATCH = "batch_id"
@@ -100,8 +100,8 @@ def update_stream(
     earlier days left it, so a day that arrives after a later day of the
     same shelter was stored is skipped, as the scheduled run would skip it.
     A micro-batch holding several arrival days is applied in one pass that
-    gives the same rows as applying the days one by one. Each day's feature
-    rows are logged under that day before the daily table advances.
+    gives the same rows as applying the days one by one. Feature rows are
+    logged by shelter and day before the daily table advances.
     Replaying a batch finds its records at or before the marks and writes
     nothing, so the log keeps the first run's rows.
     """
@@ -126,8 +126,8 @@ def update_stream(
         .start()
     )
     _run(query)
-    logged = read_if_exists(spark, log)
+    logged = read_keyed(spark, log)
     if logged is None:
         # No day produced rows: an empty result with the feature rows' columns.
         return run_update(spark, validate_feed(spark.createDataFrame([], CENSUS_FEED)).clean, warehouse)
-    return logged.drop("run")
+    return logged

@@ -220,7 +220,7 @@ def test_ingest_ignores_input_order_and_partitioning(spark, odd_dir):
     assert sorted(map(tuple, a.rejected.collect()), key=repr) == sorted(map(tuple, b.rejected.collect()), key=repr)
 
 
-def test_replace_keys_deletes_missing_rows_and_guards_empty_months(spark, tmp_path):
+def test_replace_keys_deletes_missing_rows_and_empties_months(spark, tmp_path):
     from dailycast.sources.store import replace_keys
 
     wh = Warehouse(str(tmp_path))
@@ -231,10 +231,5 @@ def test_replace_keys_deletes_missing_rows_and_guards_empty_months(spark, tmp_pa
     replace_keys(spark, spark.createDataFrame([(1, jan, "z")], schema), replaced, wh.daily, [SHELTER, DAY])
     assert sorted((r[DAY], r["v"]) for r in read_keyed(spark, wh.daily).collect()) == [(jan, "z"), (feb, "c")]
     only_feb = spark.createDataFrame([(2, feb)], f"{SHELTER} bigint, {DAY} timestamp")
-    try:
-        replace_keys(spark, spark.createDataFrame([], schema), only_feb, wh.daily, [SHELTER, DAY])
-    except RuntimeError as err:
-        assert "empty month" in str(err)
-    else:
-        raise AssertionError("emptying a month must be refused")
-    assert sorted(r["v"] for r in read_keyed(spark, wh.daily).collect()) == ["c", "z"]
+    replace_keys(spark, spark.createDataFrame([], schema), only_feb, wh.daily, [SHELTER, DAY])
+    assert [r["v"] for r in read_keyed(spark, wh.daily).collect()] == ["z"]
