@@ -23,7 +23,7 @@ from dailycast.llm.texts import LOWER_BYTES, read_table, search_words, stored, t
 #: Labelled texts to learn from at most; with more, an even sample of the ids is taken.
 TRAINING_TEXTS = 60_000
 #: Terms in the lexicon at most, texts that a term must stand in, and how many times likelier toxic ones must have it.
-TERMS, LEAST_TEXTS, LEAST_RATIO = 2_000, 5, 20
+TERMS, LEAST_TEXTS, LEAST_RATIO = 500, 5, 20
 #: Shorter words must match exactly.
 SHORTEST_MISSPELLED = 5
 #: Words on either side of a hit that its context takes in, and bytes in which quotation marks are looked for.
@@ -185,7 +185,7 @@ def learn_toxicity(texts: DataFrame) -> ToxicityModel:
         lexicon = Lexicon(shared.value)
         return lambda text: (signals(text, lexicon),)
 
-    seen = with_text_columns(texts, "signals array<double>", start, drop=("text",))
+    seen = stored(with_text_columns(texts, "signals array<double>", start, drop=("text",)), "toxicity-signals")
     rows = seen.select(array_to_vector("signals").alias("features"), F.col("toxic").cast("double").alias("label"))
     fitted = LogisticRegression(maxIter=40, regParam=0.002).fit(rows)
     return ToxicityModel(terms, [float(c) for c in fitted.coefficients], float(fitted.intercept))
