@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,9 @@ def format_day(day: str | Column) -> Column:
 def format_instant(ts: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a timestamp."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def first_of_month(day: dt.date, months_back: int = 0) -> dt.date:
+    """The first day of the month ``months_back`` months before the month of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months_back, 12)
+    return dt.date(year, month + 1, 1)

@@ -73,16 +73,12 @@ def ingest_census(raw: DataFrame, materialize=None) -> Ingested:
     if materialize is not None:
         versions = materialize(versions)
     clean = versions.where("agree").select(SHELTER, F.col("_day").alias(DAY), *COUNTS)
-    conflict_keys = versions.where(~F.col("agree")).select(SHELTER, "_day", F.lit(True).alias("_conflict"))
-    # One pass over the raw rows finds both kinds of rejects; rows without a day match no key.
-    flagged = parsed.join(conflict_keys, [SHELTER, "_day"], "left")
-    reason = F.when(F.col("_day").isNull(), F.lit("bad_date")).when(F.col("_conflict"), F.lit("conflict"))
-    rejected = (
-        flagged.withColumn(REASON, reason)
-        .where(F.col(REASON).isNotNull())
-        .select(*raw.columns, F.col("_day").alias("census_day"), REASON)
-    )
-    return Ingested(clean, rejected)
+    conflict_keys = versions.where(~F.col("agree")).select(SHELTER, "_day")
+    # A semi join lets a runtime filter drop the many good rows before they are shuffled.
+    conflicts = dated.join(conflict_keys, [SHELTER, "_day"], "left_semi").withColumn(REASON, F.lit("conflict"))
+    undated = parsed.where(F.col("_day").isNull()).withColumn(REASON, F.lit("bad_date"))
+    rejected = undated.unionByName(conflicts)
+    return Ingested(clean, rejected.select(*raw.columns, F.col("_day").alias("census_day"), REASON))
 
 
 def clean_census(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dailycast.plans import backfill, daily, feed, predictions, quality, rollups, series, training
+from dailycast.streaming import feed_stream, forecast_stream
 
 JOBS = {
     "census_backfill_ingest": backfill.census_backfill_ingest,
@@ -30,6 +31,7 @@ JOBS = {
     "indicator_year_stats": quality.indicator_year_stats,
     "indicator_label_sanitize": quality.indicator_label_sanitize,
     "feed_ingest_validate": feed.feed_ingest_validate,
+    "landed_json_ingest": feed.landed_json_ingest,
     "feed_counts_lenient": feed.feed_counts_lenient,
     "feed_lateness_report": feed.feed_lateness_report,
     "feed_conflict_report": feed.feed_conflict_report,
@@ -66,3 +68,10 @@ JOBS = {
     "model_run_log": training.model_run_log,
     "citywide_model_train": training.citywide_model_train,
 }
+
+#: Jobs over a folder of landed files; they keep their progress in a warehouse.
+STREAMS = {
+    "feed_stream_validate": feed_stream.validate_stream,
+    "daily_update_stream": feed_stream.update_stream,
+    "stream_latest_forecast": forecast_stream.latest_forecast_stream,
+}

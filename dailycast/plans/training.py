@@ -23,6 +23,7 @@ from dailycast.plans.backfill import features_in_memory
 from dailycast.plans.common import dimension
 from dailycast.plans.series import citywide_features
 from dailycast.session import shared_root, use_utc
+from dailycast.sources import tables
 from dailycast.sources.store import Warehouse, upsert_small
 
 MODEL_NAME = "children_in_shelter_regressor"
@@ -34,8 +35,16 @@ DESCRIPTION = (
 
 
 def registry(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The model registry shared by jobs over one data folder and one set of model settings."""
-    identity = f"{data_dir.rstrip('/')}|{sorted(gbt.GBT_PARAMS.items())}|{gbt.MAX_BINS}"
+    """The model registry shared by jobs over the same source files with the same model settings.
+
+    Files are told apart by path, size and time of change, so a model fitted
+    before a table changed is not taken for one of the new rows.
+    """
+    sources = [tables.table_path(data_dir, name) for name in ("shelter_census", "econ_forecasts")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sources)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = files.agg(F.count("path"), F.sum(mark)).first()
+    identity = f"{data_dir.rstrip('/')}|{tuple(state)}|{sorted(gbt.GBT_PARAMS.items())}|{gbt.MAX_BINS}"
     digest = hashlib.sha1(identity.encode()).hexdigest()[:12]
     return Warehouse(f"{shared_root(spark)}/dailycast/registry-{digest}")
 
@@ -94,18 +103,12 @@ def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(train_mean.alias("train_mean"), "n_test", "mse", "rmse", "mae")
 
 
-def _evaluate(scored: DataFrame) -> DataFrame:
-    """n_train, n_test and test mse, rmse, mae of scored split rows, in one aggregate."""
-    test = F.col("split") == "test"
-    err = F.when(test, F.col(gbt.PREDICTION_COL) - F.col(TARGET))
-    mse = F.avg(err * err)
-    return scored.agg(
-        F.count_if(~test).alias("n_train"),
-        F.count_if(test).alias("n_test"),
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-    )
+def _evaluate(model: PipelineModel, split: DataFrame) -> DataFrame:
+    """n_train, n_test and the model's mse, rmse and mae on the test rows; training rows are only counted."""
+    n_train = split.where(F.col("split") == "train").agg(F.count(F.lit(1))).scalar()
+    scored = gbt.score(model, split.where(F.col("split") == "test"))
+    metrics = error_metrics(scored, F.col(gbt.PREDICTION_COL) - F.col(TARGET), n_name="n_test")
+    return metrics.select(n_train.alias("n_train"), "n_test", "mse", "rmse", "mae")
 
 
 def run_record(train: DataFrame, features: list[str], name: str, version: int, description: str,
@@ -138,7 +141,7 @@ def train_and_register(
     train = split.where(F.col("split") == "train")
     model = gbt.fit(train, features)
     gbt.save(model, warehouse.model(name, version))
-    metrics = _evaluate(gbt.score(model, split)).checkpoint()
+    metrics = _evaluate(model, split).checkpoint()
     m = metrics.first()
     record = run_record(train, features, name, version, description, m["rmse"], m["mae"])
     upsert_small(spark, record, warehouse.model_runs, ["name", "version"])
@@ -226,4 +229,4 @@ def citywide_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     features = model_features(indicator_columns(dimension(spark, data_dir)), spec)
     split = split_holdout(citywide_features(spark, data_dir), spec).checkpoint()
     model = gbt.fit(split.where(F.col("split") == "train"), features)
-    return _evaluate(gbt.score(model, split))
+    return _evaluate(model, split)

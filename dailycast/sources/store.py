@@ -4,8 +4,10 @@ Parquet has no MERGE, so an upsert rewrites only the date partitions the
 new rows touch: it reads those partitions, drops the rows whose keys are
 replaced, adds the new rows and writes the partitions back with dynamic
 partition overwrite. Untouched partitions are never read or written. The
-store is single-writer and a multi-partition write is not atomic; replaying
-the same rows is always safe because the result depends only on the keys.
+store is single-writer and a multi-partition write is not atomic: a batch
+written again after a failure restores its own rows. Tables whose latest day
+says what was applied already are written one month after the other, oldest
+first (``in_order``), so a stop never leaves a later month ahead of a missing one.
 """
 
 from __future__ import annotations
@@ -107,13 +109,14 @@ def with_month(df: DataFrame, day: str = DAY) -> DataFrame:
     return df if MONTH in df.columns else df.withColumn(MONTH, month_start(day))
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: str = MONTH) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite), by default its months."""
+    columns = partition_by or (MONTH,)
     (
-        df.hint("rebalance", partition_by)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
@@ -135,7 +138,13 @@ def read_partitions(spark: SparkSession, path: str, values: list, partition_by:
 
 
 def upsert(
-    spark: SparkSession, new: DataFrame, path: str, keys: list[str], day: str = DAY, materialized: bool = False
+    spark: SparkSession,
+    new: DataFrame,
+    path: str,
+    keys: list[str],
+    day: str = DAY,
+    materialized: bool = False,
+    in_order: bool = False,
 ) -> None:
     """Insert or replace ``new`` rows by ``keys`` in the month-partitioned table at ``path``.
 
@@ -144,20 +153,18 @@ def upsert(
     The touched months, bounded by the calendar, are the only thing
     collected to the driver; only their partitions are read and rewritten.
     Rows are rebalanced by month before writing so each month gets a few
-    evenly sized files, splitting months that are large.
+    evenly sized files, splitting months that are large. With ``in_order``
+    each month is committed by itself, ascending.
     """
     new = with_month(new, day)
     if not materialized:
         new = new.checkpoint()
     months = sorted(r[0] for r in new.select(MONTH).distinct().collect())
-    if not months:
-        return
-    old = read_partitions(spark, path, months)
-    if old is None:
-        write_partitions(new, path)
-        return
-    kept = old.join(new.select(*keys), keys, "left_anti")
-    write_partitions(kept.unionByName(new.select(*old.columns)), path)
+    for batch in [[month] for month in months] if in_order else [months] if months else []:
+        rows, old = new.where(F.col(MONTH).isin(batch)), read_partitions(spark, path, batch)
+        if old is not None:
+            rows = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*old.columns))
+        write_partitions(rows, path)
 
 
 def replace_keys(
@@ -205,7 +212,7 @@ def upsert_keyed_buckets(
         return
     old = read_partitions(spark, path, touched, partition_by=BUCKET)
     merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    write_partitions(merged, path, partition_by=BUCKET)
+    write_partitions(merged, path, BUCKET)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = MONTH) -> None:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailycast.operators.ingest import validate_feed
-from dailycast.plans.daily import run_ordered_update, run_update
+from dailycast.plans.daily import prediction_writer, run_ordered_update, run_update
 from dailycast.session import use_utc
-from dailycast.sources.store import Warehouse, read_if_exists, read_keyed, write_partitions
+from dailycast.sources.store import Warehouse, read_if_exists, read_keyed, read_partitions, write_partitions
 from dailycast.sources.tables import CENSUS_FEED
 
 BATCH = "batch_id"
+FETCHED = "fetched_day"
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_batch: int | None = None):
@@ -33,20 +35,22 @@ def unseen_records(spark: SparkSession, batch: DataFrame, seen_path: str, batch_
     Copies of a record are equal in every column, so ``distinct`` removes
     them with a map-side aggregate: a key copied many times never lands in
     one task. Keys taken before are the ``seen`` table written by earlier
-    micro-batches; only those that occur in this batch are read back (a
-    semi join against the batch's keys), so nothing about past keys is
-    held in memory between batches. A replayed micro-batch ignores its own
+    micro-batches, kept by UTC day of ``fetched_at``. As copies share that
+    day, only the days of this batch are read back, and nothing about past
+    keys is held in memory between batches. A replayed micro-batch ignores its own
     earlier entry, so it takes the same records again. The batch's keys are
     recorded under its id before it is processed.
     """
-    records = batch.distinct().checkpoint()
-    seen = read_if_exists(spark, seen_path)
+    # Records without a fetch time are kept together under a day of their own.
+    fetched = F.coalesce(F.to_date("fetched_at"), F.to_date(F.lit("1970-01-01")))
+    records = batch.distinct().withColumn(FETCHED, fetched).checkpoint()
+    days = sorted(r[0] for r in records.select(FETCHED).distinct().collect())
+    seen = read_partitions(spark, seen_path, days, partition_by=FETCHED) if days else None
     if seen is not None:
         earlier = seen.where(F.col(BATCH) < batch_id).select("record_key")
-        taken = earlier.join(records.select("record_key"), "record_key", "left_semi").distinct()
-        records = records.join(taken, "record_key", "left_anti").checkpoint()
-    write_partitions(records.select("record_key").withColumn(BATCH, F.lit(batch_id)), seen_path, partition_by=BATCH)
-    return records
+        records = records.join(earlier, "record_key", "left_anti").checkpoint()
+    write_partitions(records.select("record_key", FETCHED, F.lit(batch_id).alias(BATCH)), seen_path, FETCHED, BATCH)
+    return records.drop(FETCHED)
 
 
 def _run(query) -> None:
@@ -72,8 +76,8 @@ def validate_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = validate_feed(unseen_records(spark, batch, warehouse.table("seen_feed_keys"), batch_id))
-        write_partitions(result.clean.withColumn(BATCH, F.lit(batch_id)), accepted_path, partition_by=BATCH)
-        write_partitions(result.rejected.withColumn(BATCH, F.lit(batch_id)), rejected_path, partition_by=BATCH)
+        write_partitions(result.clean.withColumn(BATCH, F.lit(batch_id)), accepted_path, BATCH)
+        write_partitions(result.rejected.withColumn(BATCH, F.lit(batch_id)), rejected_path, BATCH)
 
     query = (
         feed_stream(spark, landing_dir, fmt, files_per_batch)
@@ -91,7 +95,7 @@ def validate_stream(
 
 def update_stream(
     spark: SparkSession, landing_dir: str, warehouse: Warehouse, fmt: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, model: PipelineModel | None = None,
 ) -> DataFrame:
     """Run the daily update over the landed feed, one UTC arrival day after another.
 
@@ -103,20 +107,21 @@ def update_stream(
     gives the same rows as applying the days one by one. Feature rows are
     logged by shelter and day before the daily table advances.
     Replaying a batch finds its records at or before the marks and writes
-    nothing, so the log keeps the first run's rows.
+    nothing, so the log keeps the first run's rows. With ``model`` every new
+    feature row is scored and its prediction stored.
     """
     use_utc(spark)
+    hooks = [] if model is None else [prediction_writer(spark, model, warehouse)]
     log = warehouse.runs("stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = validate_feed(unseen_records(spark, batch, warehouse.table("seen_update_keys"), batch_id))
         if not result.rejected.isEmpty():
             write_partitions(
-                result.rejected.withColumn(BATCH, F.lit(batch_id)), warehouse.quarantine("feed_stream"),
-                partition_by=BATCH,
+                result.rejected.withColumn(BATCH, F.lit(batch_id)), warehouse.quarantine("feed_stream"), BATCH
             )
-        accepted = result.clean.withColumn("fetched_day", F.to_date("fetched_at"))
-        run_ordered_update(spark, accepted, warehouse, "fetched_day", log_path=log)
+        accepted = result.clean.withColumn(FETCHED, F.to_date("fetched_at"))
+        run_ordered_update(spark, accepted, warehouse, FETCHED, log_path=log, hooks=hooks)
 
     query = (
         feed_stream(spark, landing_dir, fmt, files_per_batch)

@@ -15,7 +15,7 @@ PREDICTED = "predicted_children_in_shelter"
 
 def latest_forecast_stream(
     spark: SparkSession, landing_dir: str, warehouse: Warehouse, fmt: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, buckets: int = 64,
 ) -> DataFrame:
     """Per shelter the logged row with the greatest day, then logged_at, then prediction.
 
@@ -24,6 +24,8 @@ def latest_forecast_stream(
     that changed in each batch, and those are upserted by shelter_id into
     the result table. Batch boundaries and restarts do not change the
     final table, because ``max`` is associative and the upsert is keyed.
+    A batch rewrites only the ``buckets`` that hold its shelters: set about
+    one per 10,000 shelters or more, and keep the number for a table's life.
     """
     use_utc(spark)
     path = warehouse.table("latest_forecast")
@@ -36,7 +38,7 @@ def latest_forecast_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(SHELTER, F.col(f"_row.{DAY}").alias(DAY), F.col(f"_row.{PREDICTED}").alias("predicted_children"))
-        upsert_keyed_buckets(spark, rows, path, [SHELTER])
+        upsert_keyed_buckets(spark, rows, path, [SHELTER], buckets)
 
     query = (
         latest.writeStream.outputMode("update")

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from dailycast.operators import model as gbt
 from dailycast.plans import training
 from dailycast.sources.store import Warehouse
 
@@ -49,9 +50,9 @@ def test_backtest_reproduces_reported_test_error(spark, small_dir, trained):
     assert scored.count() == training.holdout_split(spark, small_dir).count()
 
 
-def test_reloaded_model_scores_identically(spark, small_dir, trained):
-    wh, _ = trained
-    rows = training.model_reload_scoring(spark, small_dir, wh)
+def test_reloaded_model_scores_as_the_fitted_one(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(gbt.GBT_PARAMS, "maxIter", 5)
+    rows = training.model_reload_scoring(spark, small_dir, Warehouse(str(tmp_path)))
     assert rows.count() > 0
     assert rows.where(F.col("prediction_fitted") != F.col("prediction_reloaded")).count() == 0
 
@@ -65,11 +66,12 @@ def test_top_features_are_ranked_shares(spark, small_dir, trained):
     assert sum(values) <= 1 + 1e-9
 
 
-def test_recording_a_run_twice_keeps_one_row(spark, small_dir, trained):
-    wh, result = trained
-    training.model_run_log(spark, small_dir, wh)
-    runs = training.model_run_log(spark, small_dir, wh).collect()
-    assert len(runs) == 1
-    assert (runs[0]["name"], runs[0]["version"]) == (result["name"], result["version"])
-    assert math.isclose(runs[0]["rmse"], result["rmse"]) and math.isclose(runs[0]["mae"], result["mae"])
+def test_recording_a_run_again_replaces_its_row(spark, small_dir, tmp_path, monkeypatch):
+    wh, errors = Warehouse(str(tmp_path)), []
+    for trees in (2, 5):
+        monkeypatch.setitem(gbt.GBT_PARAMS, "maxIter", trees)
+        runs = training.model_run_log(spark, small_dir, wh).collect()
+        assert [(r["name"], r["version"]) for r in runs] == [(training.MODEL_NAME, training.MODEL_VERSION)]
+        errors.append(runs[0]["rmse"])
+    assert errors[0] != errors[1]
     assert runs[0]["input_example"].startswith("{") and "children_lag_1" in runs[0]["input_example"]
