@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dailycast.columns import SAME_DAY, SHELTER_SERIES, SeriesSpec
 from dailycast.functions.calendar import day_of_week, is_weekend
-from dailycast.operators.indicators import enrich_with_year, indicator_columns
+from dailycast.operators.indicators import enrich_with_indicators, indicator_columns
 from dailycast.operators.lags import row_lags
 
 
@@ -54,7 +54,7 @@ def all_feature_rows(
     over the same series), computed in the same window pass and kept last.
     """
     indicators = indicator_columns(dimension)
-    enriched = with_calendar(enrich_with_year(daily, dimension, spec.date), spec.date)
+    enriched = with_calendar(enrich_with_indicators(daily, dimension, spec.date), spec.date)
     lagged = row_lags(enriched, spec)
     if extra:
         lagged = lagged.withColumns(extra)

@@ -19,6 +19,7 @@ REQUESTED_INDICATORS = (
 )
 
 JOIN_YEAR = "join_year"
+JOIN_DAY = "join_day"
 
 
 def column_names(labels: list[str] | tuple[str, ...]) -> dict[str, str]:
@@ -38,16 +39,20 @@ def forecast_values(forecasts: DataFrame, strict: bool = True) -> DataFrame:
     return forecasts.withColumn("value", clean_decimal("forecast_value", strict=strict))
 
 
+def requested_values(forecasts: DataFrame, indicators=REQUESTED_INDICATORS) -> DataFrame:
+    """The non-missing forecasts of the allow-listed labels, with their ``value``."""
+    selected = forecasts.where(F.col("economic_indicator").isin(list(indicators)))
+    return forecast_values(selected).where(F.col("value").isNotNull())
+
+
 def indicator_means(forecasts: DataFrame, indicators=REQUESTED_INDICATORS) -> DataFrame:
     """Plain mean of all non-missing forecasts per (reference_year, indicator), allow-listed labels only.
 
     Every vintage counts, with no publication cut-off, so forecasts published
     after a year can inform that year's mean.
     """
-    selected = forecasts.where(F.col("economic_indicator").isin(list(indicators)))
     return (
-        forecast_values(selected)
-        .where(F.col("value").isNotNull())
+        requested_values(forecasts, indicators)
         .groupBy("reference_year", "economic_indicator")
         .agg(F.avg("value").alias("mean_value"))
     )
@@ -71,18 +76,32 @@ def annual_dimension(forecasts: DataFrame, indicators=REQUESTED_INDICATORS) -> D
     )
 
 
+def published_dimension(forecasts: DataFrame, indicators=REQUESTED_INDICATORS) -> DataFrame:
+    """One row per day: the mean of its year's forecasts published by then, columns as in :func:`annual_dimension`.
+
+    A forecast counts on the days of its year from its publication on, so it
+    becomes at most 366 rows; one without a publication date never counts.
+    """
+    values = requested_values(forecasts, indicators)
+    present = sorted(r[0] for r in values.select("economic_indicator").distinct().collect())
+    names = column_names(present)
+    first, last = (F.make_date("reference_year", F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+    known = values.where(F.col("forecast_date") <= last).select(
+        F.explode(F.sequence(F.greatest(first, "forecast_date"), last)).alias(JOIN_DAY), "economic_indicator", "value"
+    )
+    wide = known.groupBy(JOIN_DAY).pivot("economic_indicator", present).agg(F.avg("value"))
+    return wide.select(JOIN_DAY, *[F.col(f"`{label}`").alias(names[label]) for label in present])
+
+
 def indicator_columns(dimension: DataFrame) -> list[str]:
-    return [c for c in dimension.columns if c != JOIN_YEAR]
+    return [c for c in dimension.columns if c not in (JOIN_YEAR, JOIN_DAY)]
 
 
-def enrich_with_year(daily: DataFrame, dimension: DataFrame, day: str = DAY) -> DataFrame:
-    """Left join each day to its calendar year's indicators; unmatched years get NULLs.
+def enrich_with_indicators(daily: DataFrame, dimension: DataFrame, day: str = DAY) -> DataFrame:
+    """Left join each day to the indicators of its year, or of the day itself; without a match they are NULL.
 
-    The dimension holds one row per year, a size bounded by the calendar, so
-    it is broadcast and the daily side is never shuffled for this join.
+    The dimension holds one row per year or per day, a size bounded by the
+    calendar, so it is broadcast and the daily side is never shuffled for this join.
     """
-    return (
-        daily.withColumn(JOIN_YEAR, F.year(day))
-        .join(F.broadcast(dimension), JOIN_YEAR, "left")
-        .drop(JOIN_YEAR)
-    )
+    key, value = (JOIN_DAY, F.to_date(day)) if JOIN_DAY in dimension.columns else (JOIN_YEAR, F.year(day))
+    return daily.withColumn(key, value).join(F.broadcast(dimension), key, "left").drop(key)

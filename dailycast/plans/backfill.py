@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailycast.columns import DAY, SHELTER
 from dailycast.operators.features import feature_rows
-from dailycast.operators.indicators import annual_dimension
+from dailycast.operators.indicators import annual_dimension, published_dimension
 from dailycast.operators.ingest import ingest_census
 from dailycast.session import use_utc
 from dailycast.sources import tables
@@ -106,6 +106,23 @@ def feature_table_backfill(spark: SparkSession, data_dir: str, warehouse: Wareho
     return read_keyed(spark, wh.features)
 
 
+def point_in_time_feature_version(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Version 2 of the feature table: on each day only forecasts published by then count.
+
+    It is stored beside version 1, which is built first if there is none and
+    stays as it is. Training on version 2 uses no knowledge of the future.
+    """
+    wh = _warehouse(spark, warehouse)
+    if read_if_exists(spark, wh.features) is None:
+        prepare_warehouse(spark, data_dir, wh)
+        store_features(spark, wh)
+    known = published_dimension(tables.forecasts(spark, data_dir))
+    overwrite_table(with_month(feature_rows(read_keyed(spark, wh.daily), known)), wh.feature_version(2))
+    return read_keyed(spark, wh.feature_version(2))
+
+
 def features_in_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows computed straight from the raw tables, without storing anything."""
     use_utc(spark)

@@ -105,3 +105,25 @@ features AS (
 ALL_FEATURE_ROWS_CTE = CLEAN_DAILY_CTE + "," + ANNUAL_DIMENSION_CTE + "," + feature_rows_cte("clean_daily")
 
 FEATURE_ROWS_SQL = f"WITH {ALL_FEATURE_ROWS_CTE}\nSELECT * FROM features"
+
+# Complete feature rows whose indicators are the means of what was published by each day.
+POINT_IN_TIME_FEATURE_ROWS_SQL = f"""WITH {ALL_FEATURE_ROWS_CTE},
+published AS (
+    SELECT reference_year, forecast_date, economic_indicator, {_VALUE} AS value FROM econ_forecasts
+    WHERE economic_indicator IN ('City Average Wage Rate', 'City Personal Income', 'City Real Gross Product',
+        'U.S. Consumer Price Index - All Items')
+),
+known AS (
+    SELECT d.day,
+        avg(value) FILTER (WHERE economic_indicator = 'City Average Wage Rate') AS wage,
+        avg(value) FILTER (WHERE economic_indicator = 'City Personal Income') AS income,
+        avg(value) FILTER (WHERE economic_indicator = 'City Real Gross Product') AS product,
+        avg(value) FILTER (WHERE economic_indicator = 'U.S. Consumer Price Index - All Items') AS prices
+    FROM (SELECT DISTINCT date_of_census AS day FROM clean_daily) d
+    JOIN published p ON p.reference_year = year(d.day) AND p.forecast_date <= d.day
+    GROUP BY d.day
+)
+SELECT f.* REPLACE (k.wage AS city_average_wage_rate, k.income AS city_personal_income,
+    k.product AS city_real_gross_product, k.prices AS u_s_consumer_price_index_all_items)
+FROM features f JOIN known k ON k.day = f.date_of_census
+WHERE k.wage + k.income + k.product + k.prices IS NOT NULL"""

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailycast.columns import SHELTER
+from dailycast.columns import DAY, SHELTER, SHELTER_SERIES, TARGET
 from dailycast.functions.calendar import month_start
 from dailycast.functions.labels import sanitize_label
 from dailycast.operators.indicators import forecast_values
 from dailycast.operators.ingest import counts_struct, dated_census
-from dailycast.plans.common import census_ingest
+from dailycast.operators.lags import series_window
+from dailycast.plans.common import census_ingest, clean_daily
 from dailycast.session import use_utc
 from dailycast.sources import tables
 
 DAY_MICROS = 86_400_000_000
+#: Rows before and after a count that it is compared with.
+NEIGHBOURS = 7
 
 
 def census_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,20 @@ def indicator_label_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     named = labels.withColumn("column_name", sanitize_label("economic_indicator"))
     same_name = Window.partitionBy("column_name")
     return named.withColumn("collides", F.count(F.lit(1)).over(same_name) > 1)
+
+
+def census_outlier_report(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Children counts that are negative, or at least ``factor`` times the median of their neighbours.
+
+    Neighbours are the rows next to a day in its shelter's series, whatever
+    the gap; missing counts among them are left out. Nothing is corrected.
+    """
+    series = series_window(SHELTER_SERIES)
+    before = F.collect_list(TARGET).over(series.rowsBetween(-NEIGHBOURS, -1))
+    after = F.collect_list(TARGET).over(series.rowsBetween(1, NEIGHBOURS))
+    rows = clean_daily(spark, data_dir).select(SHELTER, DAY, TARGET, F.sort_array(F.concat(before, after)).alias("near"))
+    n = F.size("near")
+    middle = F.get("near", F.floor((n - 1) / 2).cast("int")) + F.get("near", F.floor(n / 2).cast("int"))
+    judged = rows.select(SHELTER, DAY, TARGET, (middle / 2).alias("neighbour_median"))
+    too_large = (F.col("neighbour_median") > 0) & (F.col(TARGET) >= factor * F.col("neighbour_median"))
+    return judged.where((F.col(TARGET) < 0) | too_large)

@@ -54,3 +54,16 @@ INDICATOR_LABEL_SANITIZE_SQL = """WITH labels AS (
     FROM (SELECT DISTINCT economic_indicator FROM econ_forecasts)
 )
 SELECT economic_indicator, column_name, count(*) OVER (PARTITION BY column_name) > 1 AS collides FROM labels"""
+
+CENSUS_OUTLIER_REPORT_SQL = f"""WITH {CLEAN_DAILY_CTE},
+judged AS (
+    SELECT shelter_id, date_of_census, total_children_in_shelter,
+        median(total_children_in_shelter) OVER (
+            PARTITION BY shelter_id ORDER BY date_of_census
+            ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW
+        ) AS neighbour_median
+    FROM clean_daily
+)
+SELECT * FROM judged
+WHERE total_children_in_shelter < 0
+    OR (neighbour_median > 0 AND total_children_in_shelter >= 5 * neighbour_median)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dailycast.plans import backfill, daily, feed, predictions, quality, rollups, series, training
+from dailycast.plans import backfill, daily, feed, forecast, predictions, quality, rollups, series, training
 from dailycast.streaming import feed_stream, forecast_stream
 
 JOBS = {
@@ -11,6 +11,7 @@ JOBS = {
     "annual_indicator_build": backfill.annual_indicator_build,
     "annual_dimension_reload": backfill.annual_dimension_reload,
     "feature_table_backfill": backfill.feature_table_backfill,
+    "point_in_time_feature_version": backfill.point_in_time_feature_version,
     "series_row_lags": series.series_row_lags,
     "calendar_day_lags": series.calendar_day_lags,
     "annual_enrich_join": series.annual_enrich_join,
@@ -30,6 +31,7 @@ JOBS = {
     "late_load_report": quality.late_load_report,
     "indicator_year_stats": quality.indicator_year_stats,
     "indicator_label_sanitize": quality.indicator_label_sanitize,
+    "census_outlier_report": quality.census_outlier_report,
     "feed_ingest_validate": feed.feed_ingest_validate,
     "landed_json_ingest": feed.landed_json_ingest,
     "feed_counts_lenient": feed.feed_counts_lenient,
@@ -55,6 +57,8 @@ JOBS = {
     "daily_feature_update": daily.daily_feature_update,
     "daily_update_catchup": daily.daily_update_catchup,
     "daily_scoring": daily.daily_scoring,
+    "next_day_forecast": forecast.next_day_forecast,
+    "feature_drift_report": forecast.feature_drift_report,
     "holdout_split": training.holdout_split,
     "split_row_counts": training.split_row_counts,
     "feature_vectors": training.feature_vectors,
@@ -67,6 +71,7 @@ JOBS = {
     "per_shelter_holdout_metrics": training.per_shelter_holdout_metrics,
     "model_run_log": training.model_run_log,
     "citywide_model_train": training.citywide_model_train,
+    "walk_forward_backtest": training.walk_forward_backtest,
 }
 
 #: Jobs over a folder of landed files; they keep their progress in a warehouse.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dailycast.columns import CITYWIDE_SERIES, COUNTS, DAY, SHELTER, SHELTER_SERIES, TARGET
 from dailycast.operators.features import all_feature_rows, feature_rows
-from dailycast.operators.indicators import JOIN_YEAR, enrich_with_year, indicator_columns
+from dailycast.operators.indicators import JOIN_YEAR, enrich_with_indicators, indicator_columns
 from dailycast.operators.lags import calendar_lag, row_lag_is_calendar, row_lags, series_window
 from dailycast.plans.common import clean_daily, dimension
 
@@ -38,7 +38,7 @@ def calendar_day_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean row with its calendar year's indicators; years without indicators get NULLs."""
     dim = dimension(spark, data_dir)
-    enriched = enrich_with_year(clean_daily(spark, data_dir), dim)
+    enriched = enrich_with_indicators(clean_daily(spark, data_dir), dim)
     return enriched.select(SHELTER, DAY, TARGET, *indicator_columns(dim))
 
 

@@ -8,6 +8,7 @@ root, so a model trained by one job is the model the next job loads.
 from __future__ import annotations
 
 import hashlib
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,10 @@ DESCRIPTION = (
 )
 
 
+#: Days at which the walk-forward test fits a new model.
+ORIGINS = ("2025-10-01", "2026-01-01", "2026-04-01", "2026-07-01")
+
+
 def registry(spark: SparkSession, data_dir: str) -> Warehouse:
     """The model registry shared by jobs over the same source files with the same model settings.
 
@@ -230,3 +235,33 @@ def citywide_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_holdout(citywide_features(spark, data_dir), spec).checkpoint()
     model = gbt.fit(split.where(F.col("split") == "train"), features)
     return _evaluate(model, split)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, origins: tuple[str, ...] = ORIGINS) -> DataFrame:
+    """Per origin: a model fitted on all earlier rows, tested on the three months from the origin on.
+
+    ``mean_rmse`` and ``persistence_rmse`` are the errors of forecasting the
+    training mean and the last count. Origins without rows on either side are left out.
+    """
+    use_utc(spark)
+    features = model_features(indicator_columns(dimension(spark, data_dir)))
+    rows = features_in_memory(spark, data_dir).checkpoint()
+    results = []
+    for origin in origins:
+        start = F.lit(origin).cast("date")
+        train = rows.where(F.col(DAY) < start)
+        test = rows.where((F.col(DAY) >= start) & (F.col(DAY) < F.add_months(start, 3)))
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg(TARGET)).first()
+        if not n_train or test.isEmpty():
+            continue
+        scored = gbt.score(gbt.fit(train, features), test)
+        errors = [F.col(gbt.PREDICTION_COL), F.lit(mean), F.col("children_lag_1")]
+        squared = [F.avg((e - F.col(TARGET)) ** 2) for e in errors]
+        mae = F.avg(F.abs(errors[0] - F.col(TARGET)))
+        measured = scored.agg(F.count(F.lit(1)), squared[0], F.sqrt(squared[0]), mae, *map(F.sqrt, squared[1:]))
+        results.append((date.fromisoformat(origin), n_train, *measured.first()))
+    return spark.createDataFrame(
+        results,
+        "origin date, n_train bigint, n_test bigint, mse double, rmse double, mae double, "
+        "mean_rmse double, persistence_rmse double",
+    )

@@ -51,6 +51,10 @@ class Warehouse:
     def features(self) -> str:
         return self.table("features")
 
+    def feature_version(self, version: int) -> str:
+        """The feature table of a version; the first one is ``features``."""
+        return self.features if version == 1 else self.table(f"features_v{version}")
+
     @property
     def predictions(self) -> str:
         return self.table("predictions")

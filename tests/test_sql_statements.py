@@ -47,6 +47,7 @@ CASES = [
     (quality.late_load_report, quality_sql.LATE_LOAD_REPORT_SQL),
     (quality.indicator_year_stats, quality_sql.INDICATOR_YEAR_STATS_SQL),
     (quality.indicator_label_sanitize, quality_sql.INDICATOR_LABEL_SANITIZE_SQL),
+    (quality.census_outlier_report, quality_sql.CENSUS_OUTLIER_REPORT_SQL),
     (feed.feed_ingest_validate, feed_sql.FEED_INGEST_VALIDATE_SQL),
     (feed.feed_counts_lenient, feed_sql.FEED_COUNTS_LENIENT_SQL),
     (feed.feed_lateness_report, feed_sql.FEED_LATENESS_REPORT_SQL),
@@ -84,3 +85,14 @@ def test_job_matches_statement(spark, request, which, job, sql):
     want = normalise(duck(data_dir).execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_point_in_time_features_match_statement(spark, request, which):
+    """Means over many forecasts can end in a five, so they are compared as numbers, not as rounded text."""
+    data_dir = request.getfixturevalue(which)
+    got = sorted(tuple(r) for r in backfill.point_in_time_feature_version(spark, data_dir).collect())
+    want = sorted(duck(data_dir).execute(backfill_sql.POINT_IN_TIME_FEATURE_ROWS_SQL).fetchall())
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    for mine, stated in zip(got, want):
+        assert mine[2:] == pytest.approx(stated[2:], rel=1e-12)
