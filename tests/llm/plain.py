@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 SEARCH = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -118,3 +119,80 @@ def linked_groups(docs, width=3, least=90):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return {i: (len(sets[i]), find(i)) for i in ids}
+
+
+def conversation_tree(rows):
+    """{(conv_id, depth): values} of the prefix tree, from (conv_id, turn, role, text) without ties."""
+    own = defaultdict(list)
+    for c, turn, role, text in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or 0)):
+        own[c].append((role or "", text or ""))
+    rebuilt = {}
+    for c, turns in own.items():
+        opening = zlib.crc32(str(c).encode()) % 4
+        rebuilt[c] = tuple(own.get(c - c % 20, [])[:opening] + turns[opening:])
+    members = defaultdict(list)
+    for c in sorted(rebuilt):
+        for d in range(len(rebuilt[c]) + 1):
+            members[rebuilt[c][:d]].append(c)
+    children = defaultdict(list)
+    for node in members:
+        if node:
+            children[node[:-1]].append(node)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        words = len(PLAIN.findall(node[-1][1])) if node else 0
+        leaves[node] = sum(leaves[c] for c in children[node]) or 1
+        saved[node] = sum(saved[c] for c in children[node]) + (len(members[node]) - 1) * words
+    return {
+        (ids[0], len(node)): (
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            len(children[node]),
+            leaves[node],
+            saved[node],
+            sha(",".join(str(c) for c in ids if rebuilt[c] == node)),
+        )
+        for node, ids in members.items()
+    }
+
+
+def token_alignment(texts, encode_a, encode_b):
+    """(n_a, n_b, n_groups, n_links, n_best, count_sum, digest) per text, token by token.
+
+    ``encode_a`` and ``encode_b`` return (id, bytes) for each token.
+    """
+    found = []
+    for text in texts:
+        a, b = encode_a(text or ""), encode_b(text or "")
+        if not text or any(b"".join(x for _, x in side) != b" " + text.encode() for side in (a, b)):
+            found.append(([], [], [], ""))
+            continue
+        spans = []
+        for side in (a, b):
+            at, out = 0, []
+            for i, data in side:
+                out.append((i, at, at + len(data)))
+                at += len(data)
+            spans.append(out)
+        links, j = [], 0
+        for i, start, end in spans[0]:
+            while spans[1][j][2] <= start:
+                j += 1
+            k = j
+            while k < len(spans[1]) and spans[1][k][1] < end:
+                links.append((i, spans[1][k][0]))
+                k += 1
+        shared = sorted({e for *_, e in spans[0]} & {e for *_, e in spans[1]})
+        groups = [
+            "|".join(",".join(str(i) for i, s, e in side if start <= s and e <= end) for side in spans)
+            for start, end in zip([0, *shared], shared)
+        ]
+        found.append((a, b, links, ";".join(groups)))
+    counts = Counter(pair for *_, links, _ in found for pair in set(links))
+    best = defaultdict(int)
+    for (i, _), n in counts.items():
+        best[i] = max(best[i], n)
+    for a, b, links, groups in found:
+        n_best = sum(counts[x] == best[x[0]] for x in links)
+        n_groups = groups.count(";") + 1 if groups else 0
+        yield len(a), len(b), n_groups, len(links), n_best, sum(counts[x] for x in links), sha(groups) if groups else ""
