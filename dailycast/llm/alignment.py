@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,12 +90,18 @@ class Aligner:
     def encoded(self, texts: list[str]) -> list[pa.ListArray]:
         """Token ids of A and of B per text; none where the bytes of either differ from a space and the text."""
         both = [self.byte_level.encode_ordinary(" " + t) if t else [] for t in texts], self.pieces.encode(texts, num_threads=1)
+        sizes = [np.fromiter(map(len, ids), np.int64, len(texts)) for ids in both]
+        flat = [np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in zip(both, sizes)]
         whole = np.ones(len(texts), bool)
-        for ids, tokens in zip(both, self.tokens):
-            starts = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
-            flat = np.fromiter((i for x in ids for i in x), np.int64, starts[-1])
-            whole &= [data == b" " + t.encode() for data, t in zip(joined(tokens, flat, starts), texts)]
-        return [pa.array([x if ok else [] for x, ok in zip(ids, whole)], pa.list_(pa.int64())) for ids in both]
+        for ids, n, tokens in zip(flat, sizes, self.tokens):
+            data = joined(tokens, ids, np.concatenate(([0], np.cumsum(n))))
+            whole &= [bytes(x) == b" " + t.encode() for x, t in zip(data, texts)]
+        return [
+            pa.ListArray.from_arrays(
+                pa.array(np.concatenate(([0], np.cumsum(n * whole))), pa.int32()), pa.array(ids[np.repeat(whole, n)])
+            )
+            for ids, n in zip(flat, sizes)
+        ]
 
     def ends(self, ids: pa.ListArray, side: int) -> pa.Array:
         """The place at which each token ends: running sums of token lengths, from 0 in every text."""
