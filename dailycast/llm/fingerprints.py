@@ -157,15 +157,16 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
     order = following(texts.select("key", F.length("text").alias("n_chars")))
     printed = texts.withColumn("print", fingerprint(F.col("text")))
+    # Both joins read the same exchange of texts with their fingerprints.
     taken = (
-        order.join(printed.withColumnRenamed("key", "next_key"), "next_key")
-        .select("key", F.expr("substring(text, 1, n_chars div 2)").alias("insert"), F.col("print").alias("next_print"), "next_key")
+        order.withColumnRenamed("key", "taker")
+        .join(printed, F.col("next_key") == F.col("key"))
+        .select("taker", F.expr("substring(text, 1, n_chars div 2)").alias("insert"), F.col("print").alias("next_print"), "next_key")
         .dropDuplicates(["next_key"])
     )
-    n = F.length("text")
-    edited = printed.join(taken, "key").select(
+    edited = printed.join(taken, F.col("key") == F.col("taker")).select(
         "key",
-        n.cast("bigint").alias("n_chars"),
+        F.length("text").cast("bigint").alias("n_chars"),
         F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), "insert").alias("edited_text"),
         "print",
         "next_print",
