@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailycast.llm.bpe import read_ranks
-from dailycast.llm.texts import read_table, stored, to_rows
+from dailycast.llm.texts import least_count, read_table, stored, to_rows
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits texts before it merges bytes.
@@ -187,16 +187,6 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return stored(counts.withColumn("a", a).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pairs")
 
 
-def least_broadcast(counts: DataFrame, most_pairs: int) -> int:
-    """The least count, a power of two, that at most ``most_pairs`` pairs reach."""
-    sizes = {r["size"]: r["count"] for r in counts.groupBy(F.length(F.bin("n")).alias("size")).count().collect()}
-    size, left = max(sizes, default=0) + 1, most_pairs
-    while size > 1 and sizes.get(size - 1, 0) <= left:
-        size -= 1
-        left -= sizes.get(size, 0)
-    return 1 << size - 1
-
-
 def align_vocabularies(docs: DataFrame, known: Vocabularies, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text) how its tokens by vocabularies A and B fit together.
 
@@ -209,7 +199,7 @@ def align_vocabularies(docs: DataFrame, known: Vocabularies, broadcast_pairs: in
     """
     aligned = stored(aligned_tokens(docs, known).withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = pair_counts(aligned)
-    least = least_broadcast(counts, broadcast_pairs)
+    least = least_count(counts, broadcast_pairs)
     frequent = counts.where(F.col("n") >= least).toArrow().sort_by("pair")
     shared = docs.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in ("pair", "n", "best")])
 

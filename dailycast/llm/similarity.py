@@ -21,6 +21,7 @@ from dailycast.llm.texts import (
     LOWER_BYTES,
     SequenceCodes,
     WordCodes,
+    least_count,
     plain_words,
     read_table,
     scrambled,
@@ -33,10 +34,11 @@ WIDTH = 5
 LEAST_PERCENT = 80
 #: Orders besides the first one in which prefixes must meet.
 FURTHER_ORDERS = 2
-#: Most frequent tokens known by name; they only order prefixes, so the bound drops no pair.
-FREQUENT_TOKENS = 200_000
-#: A token is reported as frequent by a task that sees it in so many documents of a batch.
-FREQUENT_IN_BATCH = 8
+#: Repeated tokens whose counts go into the orders at most; the most frequent ones are taken. They only order
+#: prefixes, so the bound drops no pair.
+FREQUENT_TOKENS = 2_000_000
+#: Counts are kept as logarithms in an array of so many bytes; each token has a place in it by its first bits.
+PLACE_BITS = 24
 #: Keys of 8 bytes that are sent to every task at most; beyond that, texts are shuffled to them.
 BROADCAST_ROWS = 4_000_000
 
@@ -60,8 +62,12 @@ def prefix_length(n: int, least_percent: int) -> int:
     return n + 1 - -(-least_percent * n // 100)
 
 
-def frequent_tokens(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens in most documents, sorted by code, and the documents counted for each."""
+def frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
+    """In how many documents tokens stand, as logarithms from 0 to 255 by the first bits of the token.
+
+    A task reports the tokens that it sees twice or more, so a token counts once it is in
+    more documents than about the square root of the number of tasks.
+    """
 
     def start():
         shingles = Shingles(width)
@@ -69,32 +75,27 @@ def frequent_tokens(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
         def compute(batch):
             sets = [shingles.of(t.as_py()) for t in batch.column("text").cast("binary")]
             tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= FREQUENT_IN_BATCH
+            often = counts > 1
             return [signed(tokens[often]), counts[often]]
 
         return compute
 
     counted = to_rows(texts.select("text"), "token bigint, n bigint", start).groupBy("token").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
-    tokens = top["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], top["n"].to_numpy(np.int64)[order]
+    counted = stored(counted, "token-counts")
+    frequent = counted.where(F.col("n") >= least_count(counted, FREQUENT_TOKENS)).toArrow()
+    places = frequent["token"].to_numpy().view(np.uint64) >> np.uint64(64 - PLACE_BITS)
+    levels = np.zeros(1 << PLACE_BITS, np.uint8)
+    np.maximum.at(levels, places, np.minimum(np.log2(frequent["n"].to_numpy()) * 8, 255).astype(np.uint8))
+    return levels
 
 
 def token_sets(texts: DataFrame, width: int, least_percent: int) -> DataFrame:
     """Per document the code of its token set, the set's size, and its prefixes in all orders."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent_tokens(texts, width))
+    known = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts, width))
 
     def start():
         shingles = Shingles(width)
-        frequent, counts = known.value
-        classes = np.minimum(np.log2(np.maximum(counts, 1)) * 8 + 1, 255).astype(np.uint64)
-
-        def ranked(tokens: np.ndarray) -> np.ndarray:
-            if not len(frequent):
-                return np.zeros(len(tokens), np.uint64)
-            at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-            return np.where(frequent[at] == tokens, classes[at], np.uint64(0)) << np.uint64(56)
+        levels = known.value
 
         def compute(batch):
             out = []
@@ -105,7 +106,8 @@ def token_sets(texts: DataFrame, width: int, least_percent: int) -> DataFrame:
                     out.append((None, 0, [], *([[]] * FURTHER_ORDERS)))
                     continue
                 code = scrambled(np.array([np.bitwise_xor.reduce(scrambled(tokens)) + np.uint64(n)]))
-                high, length, prefixes = ranked(tokens), prefix_length(n, least_percent), []
+                high = levels[tokens >> np.uint64(64 - PLACE_BITS)].astype(np.uint64) << np.uint64(56)
+                length, prefixes = prefix_length(n, least_percent), []
                 for k in range(1 + FURTHER_ORDERS):
                     keys = high | (scrambled(tokens + np.uint64(k * 0x5851F42D)) >> np.uint64(8))
                     prefix = tokens[np.argsort(keys, kind="stable")[:length]]

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -166,3 +167,13 @@ def to_rows(docs: DataFrame, schema: str, start: Callable[[], Callable[[pa.Recor
 def signed(codes: np.ndarray) -> np.ndarray:
     """The same 64 bits as signed integers, Spark's bigint."""
     return codes.view(np.int64)
+
+
+def least_count(counts: DataFrame, most_rows: int) -> int:
+    """The least count, a power of two, that at most ``most_rows`` rows of ``counts`` reach with their ``n``."""
+    sizes = {r["size"]: r["count"] for r in counts.groupBy(F.length(F.bin("n")).alias("size")).count().collect()}
+    size, left = max(sizes, default=0) + 1, most_rows
+    while size > 1 and sizes.get(size - 1, 0) <= left:
+        size -= 1
+        left -= sizes.get(size, 0)
+    return 1 << size - 1
