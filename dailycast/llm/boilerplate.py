@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.llm.texts import read_table, with_text_columns
+from dailycast.llm.texts import read_table
 
 #: A line on at least so many sites is boilerplate.
 LEAST_SITES = 10
@@ -52,14 +52,8 @@ def widespread_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFr
     return counted.where(clear).select("line", "first").unionByName(exact.select("line", "first"))
 
 
-def drop_widespread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """``docs`` with boilerplate lines cut out of ``text``, and ``n_removed`` lines.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``, the site. A boilerplate line stays
-    at its first place, in the document with the smallest id, so that no wording is lost
-    when whole documents are copied. Lines without words are never cut, and a null source
-    is no site. All rows are returned, if need be with an empty text; null stays null.
-    """
+def cut_lines(docs: DataFrame, least_sites: int) -> DataFrame:
+    """Per row of ``docs`` the row itself as ``document``, its text without boilerplate, and the number of lines cut."""
     lines = lines_of(docs)
     spread = widespread_lines(lines, least_sites)
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "at")
@@ -68,22 +62,37 @@ def drop_widespread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Da
         .join(spread, "line")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy("row")
-        .agg(F.collect_set("at").alias("cut_lines"))
+        .agg(F.collect_set("at").alias("gone"))
     )
-    keyed = docs.withColumn("cut_row", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(cut.withColumnRenamed("row", "cut_row"), "cut_row", "left").drop("cut_row")
+    packed = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct(*docs.columns).alias("document"))
+    left = F.filter(F.split("document.text", "\n"), lambda line, at: ~F.array_contains("gone", at))
+    return packed.join(cut, "row", "left").select(
+        "document",
+        F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n")).alias("text"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed"),
+    )
+
 
-    def start():
-        def compute(text, at):
-            if not at:
-                return (None if text is None else text.decode()), 0
-            gone = set(at)
-            return "\n".join(x for i, x in enumerate(text.decode().split("\n")) if i not in gone), len(gone)
+def drop_widespread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+    """``docs`` with boilerplate lines cut out of ``text``, and ``n_removed`` lines, which replaces a column of that name.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``, the site. A boilerplate line stays
+    at its first place, in the document with the smallest id, so that no wording is lost
+    when whole documents are copied. Lines without words are never cut, and a null source
+    is no site. All rows are returned, if need be with an empty text; null stays null.
+    """
+    kept = ["text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns if c != "n_removed"]
+    return cut_lines(docs, least_sites).select(*kept, "n_removed")
 
-        return compute
 
-    out = with_text_columns(joined, "text string, n_removed bigint", start, ("text", "cut_lines"), ("cut_lines",))
-    return out.select(*docs.columns, *([] if "n_removed" in docs.columns else ["n_removed"]))
+def keep_own_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+    """``docs`` with the same columns, without boilerplate lines and without documents that held nothing else.
+
+    ``n_chars``, if there, is counted anew. Null and empty texts stay, and so do all other columns.
+    """
+    cut = cut_lines(docs, least_sites).where(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^ \t-\r]")) | F.col("text").isNull())
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cut.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,10 @@ def rendered(turns: list[tuple[str | None, str | None]], steps: list[list], open
 
 
 def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Conversations (conv_id, turn, role, text) repaired and rendered, a row per part of ``part_turns`` turns.
+    """Conversations (conv_id, turn, role, text) repaired and rendered, one row for each.
 
-    Returns conv_id, part, n_turns, cost, actions (one per turn) and rendered; the parts
-    of a conversation joined in order are its whole text. Nearly all conversations have
-    one part. Rows that repeat in all four columns count once; turns with the same
+    Returns conv_id, n_turns, cost, actions (one per turn) and rendered. Long conversations
+    are repaired in parts of ``part_turns`` turn numbers, which doesn't change the result. Rows that repeat in all four columns count once; turns with the same
     number are ordered by role and text; turns without a number come first. A null or
     unknown role gets one that fits, a null text is empty, and a null conv_id is a
     conversation of its own. Costs add up over all parts to the least for the whole.
@@ -145,13 +144,22 @@ def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     chosen = parts.alias("p").join(
         routed.alias("r"), F.expr("p.conv_id <=> r.conv_id AND p.part = r.part")
     ).select("p.conv_id", "p.part", "turns", "entry", "end", "last")
-    return with_text_columns(
+    done = with_text_columns(
         chosen,
         "n_turns bigint, cost bigint, actions array<string>, rendered string",
         texts,
         ("turns", "entry", "end", "last"),
         ("turns", "entry", "end", "last"),
     )
+    ordered = F.sort_array(F.collect_list(F.struct("part", "actions", "rendered"))).alias("parts")
+    whole = done.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.sum("cost").alias("cost"), ordered)
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        "cost",
+        F.flatten("parts.actions").alias("actions"),
+        F.array_join("parts.rendered", "").alias("rendered"),
+    )
 
 
 def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:

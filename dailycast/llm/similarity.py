@@ -255,10 +255,13 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, least_percent: int = LEA
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = WIDTH, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """``docs`` with only the first document of each group of similar ones, and repeated rows once."""
-    firsts = similar_groups(docs, width, least_percent).where("first").select(F.col("row").alias("kept_row")).distinct()
-    keyed = docs.withColumn("kept_row", F.xxhash64("doc_id", "text"))
-    return keyed.join(firsts, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select(*docs.columns)
+    """``docs`` with only the first document of each group of similar ones, and repeated rows once.
+
+    Null texts and texts without words are like no other and stay, as do all columns.
+    """
+    firsts = similar_groups(docs, width, least_percent).where("first").select("row").distinct()
+    packed = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct(*docs.columns).alias("document"))
+    return packed.join(firsts, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from dailycast.llm.texts import LOWER_BYTES, read_table, search_words, stored, t
 
 #: Labelled texts to learn from at most; with more, an even sample of the ids is taken.
 TRAINING_TEXTS = 60_000
-#: Terms in the lexicon at most, texts that a term must stand in, and how many times likelier toxic ones must have it.
-TERMS, LEAST_TEXTS, LEAST_RATIO = 500, 5, 20
+#: Toxic texts that a term must stand in, and how many times likelier they must have it than others.
+LEAST_TEXTS, LEAST_RATIO = 5, 20
 #: Shorter words must match exactly.
 SHORTEST_MISSPELLED = 5
 #: Words on either side of a hit that its context takes in, and bytes in which quotation marks are looked for.
@@ -161,10 +161,8 @@ def learn_terms(texts: DataFrame) -> dict[str, float]:
         .groupBy("word")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("toxic") >= LEAST_TEXTS)
-        .select("word", "toxic", ratio.alias("ratio"))
+        .select("word", ratio.alias("ratio"))
         .where(F.col("ratio") >= LEAST_RATIO)
-        .orderBy(F.desc(F.col("toxic") * F.log("ratio")), "word")
-        .limit(TERMS)
     )
     return {r["word"]: math.log(r["ratio"]) for r in found.collect()}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -151,16 +152,79 @@ def test_roles_are_repaired_at_least_cost(spark, part_turns):
              5: ["system", "system", "user", "assistant", "system"]}
     rows = [(c, i, r, f"t{i}") for c, rs in roles.items() for i, r in enumerate(rs)] + [(1, 0, "user", "t0")]
     turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
-    parts = chat.repair_roles(turns, part_turns).orderBy("conv_id", "part").collect()
-    text, cost = {}, {}
-    for r in parts:
-        text[r["conv_id"]] = text.get(r["conv_id"], "") + r["rendered"]
-        cost[r["conv_id"]] = cost.get(r["conv_id"], 0) + r["cost"]
+    found = chat.repair_roles(turns, part_turns).collect()
+    text, cost = ({r["conv_id"]: r[c] for r in found} for c in ("rendered", "cost"))
+    assert len(found) == len(roles)
     assert text[1] == "<|user|>\nt0<|end|>\n<|assistant|>\nt1<|end|>\n"
     assert text[2] == "<|user|>\nt0\nt1<|end|>\n<|assistant|>\nt2<|end|>\n"
     assert cost == {1: 0, 2: 1, 3: 3, 4: 2, 5: 3}
 
 
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    # Made-up chat turns.
+    rows = [(1, 1022 + i, role, f"t{i}") for i, role in enumerate(["user", "assistant"] * 2)] + [(1, None, "system", "be kind")]
+    found = chat.repair_roles(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    assert [(r["n_turns"], r["cost"], len(r["actions"])) for r in found] == [(5, 0, 5)]
+    assert found[0]["rendered"].startswith("<|system|>\nbe kind<|end|>\n<|user|>\nt0") and found[0]["rendered"].endswith("t3<|end|>\n")
+
+
+def least_cost(roles):
+    """The least cost of repairing ``roles``, by trying every way to write every turn."""
+    least = 10**9
+    ways = list(itertools.product(["system", "user", "assistant"], ["new", "merge", "system", "user", "assistant"]))
+    for plan in itertools.product(ways, repeat=len(roles)):
+        written, cost = [], 0
+        for role, (new, how) in zip(roles, plan):
+            if new != role:
+                cost += (2 if role in ("system", "user", "assistant") else 1) + 3 * (new == "system")
+            if how == "merge":
+                cost += 1 if written[-1:] == [new] else 10**9
+                continue
+            if how != "new":
+                cost += 3
+                written.append(how)
+            written.append(new)
+        turns = written[written[:1] == ["system"] :]
+        if all(t == ("user", "assistant")[i % 2] for i, t in enumerate(turns)):
+            least = min(least, cost)
+    return least
+
+
+def test_repairs_cost_no_more_than_any_other():
+    for n in (1, 2, 3):
+        for roles in itertools.product(["system", "user", "assistant", None], repeat=n):
+            assert min(cost for cost, _ in chat.cheapest(list(roles), "start").values()) == least_cost(roles), roles
+
+
+def test_the_lexicon_takes_every_term_with_evidence(spark):
+    # Invented insults.
+    terms = [f"zorb{chr(97 + i // 26)}{chr(97 + i % 26)}x" for i in range(620)]
+    rows = [(" ".join(terms), 1)] * 5 + [("a calm day by the sea", 0)] * 60
+    learned = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(learned) == set(terms)
+
+
+def test_misspelled_terms_are_those_one_edit_away():
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abc") for _ in range(rng.randrange(3, 9))) for _ in range(400)]
+    weights = {w: 1.0 + i for i, w in enumerate(words[:60])}
+    lexicon = toxicity.Lexicon(weights)
+    edits = lambda w: {w[:i] + c + w[i + k :] for i in range(len(w) + 1) for k in (0, 1) for c in ("", *"abc")}
+    for word in words:
+        near = [weights[w] for w in edits(word) if w in weights] if len(word) >= toxicity.SHORTEST_MISSPELLED else []
+        want = (weights[word], False) if word in weights else (max(near), True) if near else None
+        assert lexicon.match(word) == want, word
+
+
+def test_lines_near_the_threshold_are_counted_exactly(spark):
+    rows = [(100 * n + i, f"on {n} sites\nown {n} {i}", f"site{i}") for n in (9, 10, 11) for i in range(n)]
+    rows += [(5000 + i, "on 9 sites", "site0") for i in range(20)]
+    docs = spark.createDataFrame([(*r, "mine", "too") for r in rows], "doc_id int, text string, source string, gone string, row string")
+    cut = {r["doc_id"]: r for r in boilerplate.keep_own_lines(docs).collect()}
+    assert all(("on" in cut[i]["text"]) == (i < 1000 or i in (1000, 1100)) for i in cut if i < 5000)
+    assert len(cut) == len(rows) and {(r["gone"], r["row"]) for r in cut.values()} == {("mine", "too")}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     items, labels = (spark.createDataFrame([], s) for s in ("item_id bigint, text string", "doc_id bigint, toxic int"))
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
