@@ -243,3 +243,23 @@ def test_pipeline_keeps_columns_and_round_trips(spark):
     out = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert out.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
     assert out.count() > 0 and out.where("NOT round_trip").count() == 0
+
+
+def test_pipeline_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
+    import corpus_pipeline
+
+    names = ["n_removed", "row", "gone", "n_words", "hit_items", "hit_spans", "first", "kept", "document"]
+    words = "the old bridge near the town is where we all met on that warm day and it was a good walk home".split()
+    rows = [(i, " ".join(words[i:] + words[:i]) + f". Then number {i} left.", "en", f"s{i}", 0, *names) for i in range(6)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id int, text string, lang string, source string, n_chars bigint, "
+                                 + ", ".join(f"{c} string" for c in names))
+    items = spark.createDataFrame([(1, "no document has these ten words in this very order at all")], "item_id int, text string")
+    folder = store(spark, tmp_path, benchmark=items)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.count() > 0, name
+        assert {tuple(r[c] for c in names) for r in kept.collect()} == {tuple(names)}, name
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+    own = docs.withColumnsRenamed({"row": "ids", "gone": "round_trip"})
+    encoded = corpus_pipeline.token_encoding(spark, own, folder)
+    assert encoded.where("round_trip AND own_ids = 'row' AND own_round_trip = 'gone'").count() == 7
