@@ -12,7 +12,15 @@ from dailycast.session import use_utc
 from dailycast.sources import tables
 from dailycast.sources.annual_cache import read_annual_cache, write_annual_cache
 from dailycast.sources.census_export import read_census_export
-from dailycast.sources.store import Warehouse, overwrite_table, read_if_exists, read_keyed, with_month
+from dailycast.sources.store import (
+    MONTH,
+    Warehouse,
+    overwrite_table,
+    read_if_exists,
+    read_keyed,
+    replace_months,
+    with_month,
+)
 
 KEY = [SHELTER, DAY]
 
@@ -30,17 +38,20 @@ def store_clean_census(
     ``raw`` replaces the census table of ``data_dir`` (for example rows read
     from export CSV files). A rerun replaces every row that came from the
     last export, also where the new one has none for its key, and keeps the
-    days that the feed added since.
+    days that the feed added since. If the write fails, the daily table stays
+    as it was, and running the job again completes it.
     """
     raw = tables.census(spark, data_dir) if raw is None else raw
     result = ingest_census(raw, materialize=lambda df: df.checkpoint())
     clean = result.clean.checkpoint()
     stored, exported = read_keyed(spark, warehouse.daily), read_if_exists(spark, warehouse.exported_keys)
-    daily = clean
-    if stored is not None:
+    if stored is None:
+        overwrite_table(with_month(clean), warehouse.daily)
+    else:
         known = clean.select(*KEY) if exported is None else exported.unionByName(clean.select(*KEY))
-        daily = clean.unionByName(stored.join(known, KEY, "left_anti").select(*clean.columns).checkpoint())
-    overwrite_table(with_month(daily), warehouse.daily)
+        daily = clean.unionByName(stored.join(known, KEY, "left_anti").select(*clean.columns))
+        months = {r[0] for r in with_month(stored).select(MONTH).distinct().collect()}
+        replace_months(spark, with_month(daily).checkpoint(), warehouse.daily, months)
     overwrite_table(clean.select(*KEY), warehouse.exported_keys, partition_by=None)
     overwrite_table(result.rejected, warehouse.quarantine("census"), partition_by="reason")
 

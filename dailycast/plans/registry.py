@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dailycast.plans import backfill, daily, feed, forecast, predictions, quality, rollups, series, training
+from dailycast.plans import backfill, daily, feed, forecast, ledger, predictions, quality, rollups, series, training
 from dailycast.streaming import feed_stream, forecast_stream
 
 JOBS = {
@@ -57,7 +57,10 @@ JOBS = {
     "daily_feature_update": daily.daily_feature_update,
     "daily_update_catchup": daily.daily_update_catchup,
     "daily_scoring": daily.daily_scoring,
+    "scheduled_run_ledger": ledger.scheduled_run_ledger,
     "next_day_forecast": forecast.next_day_forecast,
+    "multi_day_forecast": forecast.multi_day_forecast,
+    "forecast_intervals": forecast.forecast_intervals,
     "feature_drift_report": forecast.feature_drift_report,
     "holdout_split": training.holdout_split,
     "split_row_counts": training.split_row_counts,
@@ -78,5 +81,6 @@ JOBS = {
 STREAMS = {
     "feed_stream_validate": feed_stream.validate_stream,
     "daily_update_stream": feed_stream.update_stream,
+    "daily_scoring_stream": feed_stream.scoring_stream,
     "stream_latest_forecast": forecast_stream.latest_forecast_stream,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dailycast.functions.parsing import feed_day
 from dailycast.sources.tables import CENSUS_FEED
@@ -16,9 +17,15 @@ def read_landed_feed(
 
     The range applies to the day the record describes, read by the feed's
     day rule; records whose day cannot be read are kept so validation can
-    quarantine them.
+    quarantine them. JSON fields are all read as text, the fetch time too,
+    and a line that is no JSON object is an error.
     """
-    records = spark.read.schema(CENSUS_FEED).format(fmt).load(path)
+    if fmt == "json":
+        text = StructType([StructField(f.name, StringType()) for f in CENSUS_FEED])
+        records = spark.read.schema(text).option("mode", "FAILFAST").json(path)
+        records = records.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    else:
+        records = spark.read.schema(CENSUS_FEED).format(fmt).load(path)
     if day_from is None and day_to is None:
         return records
     day = feed_day("date_of_census")

@@ -190,11 +190,18 @@ def replace_keys(
         write_partitions(new, path)
         return
     merged = old.join(replaced.select(*keys), keys, "left_anti").unionByName(new.select(*old.columns)).checkpoint()
-    before = {r[0] for r in old.select(MONTH).distinct().collect()}
-    after = {r[0] for r in merged.select(MONTH).distinct().collect()}
-    write_partitions(merged, path)
-    nothing = spark.createDataFrame([], merged.drop(MONTH).schema)
-    for month in sorted(before - after):
+    replace_months(spark, merged, path, {r[0] for r in old.select(MONTH).distinct().collect()})
+
+
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, stored: set) -> None:
+    """Replace the ``stored`` months of a table by ``rows``, which must be materialised.
+
+    Old files go only when all new ones are written, so a write that fails leaves the table as it was.
+    """
+    after = {r[0] for r in rows.select(MONTH).distinct().collect()}
+    write_partitions(rows, path)
+    nothing = spark.createDataFrame([], rows.drop(MONTH).schema)
+    for month in sorted(stored - after):
         # Dynamic overwrite only replaces months that receive rows; one left without any gets an empty file.
         nothing.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 

@@ -6,8 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailycast.columns import DAY, SHELTER, TARGET
+from dailycast.operators import model as gbt
 from dailycast.operators.ingest import validate_feed
-from dailycast.plans.daily import prediction_writer, run_ordered_update, run_update
+from dailycast.plans.daily import PREDICTED, prediction_writer, run_ordered_update, run_update
+from dailycast.plans.training import MODEL_NAME, MODEL_VERSION
 from dailycast.session import use_utc
 from dailycast.sources.store import Warehouse, read_if_exists, read_keyed, read_partitions, write_partitions
 from dailycast.sources.tables import CENSUS_FEED
@@ -93,6 +96,25 @@ def validate_stream(
     return stored.drop(BATCH)
 
 
+def scoring_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: Warehouse,
+    fmt: str = "parquet",
+    name: str = MODEL_NAME,
+    version: int = MODEL_VERSION,
+) -> DataFrame:
+    """The whole daily job over the landed feed: new days get their features and a logged prediction.
+
+    The warehouse must hold the backfilled tables and the saved model. Returns the prediction log.
+    """
+    features = update_stream(spark, landing_dir, warehouse, fmt, model=gbt.load(warehouse.model(name, version)))
+    logged = read_keyed(spark, warehouse.predictions)
+    if logged is None:
+        return features.select(SHELTER, DAY, F.lit(0).cast("bigint").alias(PREDICTED), TARGET)
+    return logged
+
+
 def update_stream(
     spark: SparkSession, landing_dir: str, warehouse: Warehouse, fmt: str = "parquet",
     files_per_batch: int | None = None, model: PipelineModel | None = None,
