@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dailycast.plans import backfill, daily, feed, forecast, ledger, predictions, quality, rollups, series, training
+from dailycast.plans import backfill, daily, feed, forecast, history, ledger, predictions, quality, rollups, series, training
 from dailycast.streaming import feed_stream, forecast_stream
 
 JOBS = {
@@ -40,6 +40,7 @@ JOBS = {
     "high_water_marks": feed.high_water_marks_report,
     "skipped_restatements": feed.skipped_restatements,
     "stalled_series": feed.stalled_series,
+    "census_as_known_on": history.census_as_known_on,
     "daily_table_upsert": feed.daily_table_upsert,
     "feature_refresh_after_upsert": feed.feature_refresh_after_upsert,
     "prediction_error_metrics": predictions.prediction_error_metrics,
