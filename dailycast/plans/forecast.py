@@ -8,15 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailycast.columns import COUNTS, DAY, SHELTER, SHELTER_SERIES, TARGET
+from dailycast.columns import COUNTS, DAY, SHELTER, SHELTER_SERIES, TARGET, SeriesSpec
 from dailycast.functions.rounding import round_half_even
 from dailycast.operators import model as gbt
 from dailycast.operators.drift import feature_distances
 from dailycast.operators.features import all_feature_rows, model_features, with_calendar
+from dailycast.operators.holdout import holdout_split
 from dailycast.operators.incremental import last_rows
 from dailycast.operators.indicators import enrich_with_indicators, indicator_columns
 from dailycast.operators.lags import series_window
-from dailycast.plans.common import clean_daily, dimension
+from dailycast.operators.reconcile import reconcile
+from dailycast.plans.common import clean_daily, dimension, roster
 from dailycast.plans.daily import DEFAULT_AS_OF, feed_until, fresh_deployment, pending_features
 from dailycast.plans.training import registry, split_features, trained_model
 from dailycast.session import use_utc
@@ -170,6 +172,62 @@ def forecast_intervals(
     )
 
 
+def totals_forecast(daily: DataFrame, shelters: DataFrame, annual: DataFrame, features: list[str], forecast_day: str) -> DataFrame:
+    """``base`` and ``variance`` of the daily totals of each borough of ``shelters`` and of the city on ``forecast_day``.
+
+    One model learns all totals, from the days before. ``variance`` is null where a series has no test rows,
+    ``base`` where a feature is missing or there is nothing to learn from.
+    """
+    spec = SeriesSpec(keys=("level", "borough"))
+    level = F.when(F.grouping("borough") == 1, "city").otherwise("borough").alias("level")
+    summed = daily.join(shelters.select(SHELTER, "borough"), SHELTER).groupingSets(
+        [["borough", DAY], [DAY]], "borough", DAY
+    ).agg(*[F.sum(c).alias(c) for c in COUNTS], level)
+    city = daily.sparkSession.range(1).select(F.lit("city").alias("level"), F.lit(None).cast("string").alias("borough"))
+    series = shelters.select(F.lit("borough").alias("level"), "borough").distinct().unionByName(city)
+    day = F.lit(forecast_day).cast("date").cast("timestamp")
+    unseen = series.select("*", day.alias(DAY), *[F.lit(None).cast("bigint").alias(c) for c in COUNTS])
+    rows = all_feature_rows(summed.unionByName(unseen), annual, spec).checkpoint()
+    known = rows.where(F.col(DAY) < day).dropna(subset=[c for c in rows.columns if c not in spec.keys])
+    split = holdout_split(known, spec).checkpoint()
+    train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        return series.select("*", *[F.lit(None).cast("double").alias(c) for c in ("base", "variance")])
+    model = gbt.fit(train, features)
+    squared = (F.col(gbt.PREDICTION_COL) - F.col(TARGET)) ** 2
+    tested = gbt.score(model, split.where(F.col("split") == "test")).withColumn("variance", squared)
+    new = gbt.score(model, rows.where(F.col(DAY) == day).dropna(subset=features), "base")
+    found = new.select(*spec.keys, "base", F.lit(None).cast("double").alias("variance")).unionByName(
+        tested.select(*spec.keys, F.lit(None).cast("double").alias("base"), "variance")
+    )
+    missing = series.select("*", *[F.lit(None).cast("double").alias(c) for c in ("base", "variance")])
+    return found.unionByName(missing).groupBy(*spec.keys).agg(F.max("base").alias("base"), F.avg("variance").alias("variance"))
+
+
+def reconciled_forecasts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, forecast_day: str = FIRST_DAY
+) -> DataFrame:
+    """Forecasts of every open shelter, its borough and the city for ``forecast_day`` that add up at every level.
+
+    ``base`` is each series' own forecast and ``variance`` its mean squared error on test rows, 1 at
+    least; the less certain a forecast, the more of the difference it takes.
+    """
+    use_utc(spark)
+    model = trained_model(spark, data_dir, warehouse or registry(spark, data_dir))
+    rows, annual, features = unseen_rows(spark, data_dir, warehouse, forecast_day)
+    split, _ = split_features(spark, data_dir)
+    tested = gbt.score(model, split.where(F.col("split") == "test"))
+    errors = tested.groupBy(SHELTER).agg(F.avg((F.col(gbt.PREDICTION_COL) - F.col(TARGET)) ** 2).alias("variance"))
+    at_least_one = F.greatest(F.coalesce("variance", F.lit(1.0)), F.lit(1.0))
+    shelters = gbt.score(model, rows, "base").select(SHELTER, "base").join(errors, SHELTER, "left")
+    shelters = shelters.join(roster(spark, data_dir).select(SHELTER, "borough"), SHELTER)
+    shelters = shelters.withColumn("variance", at_least_one).checkpoint()
+    earlier = observed_days(spark, data_dir, warehouse).where(F.col(DAY) < F.lit(forecast_day).cast("date"))
+    totals = totals_forecast(earlier, shelters, annual, features, forecast_day)
+    totals = totals.withColumn("variance", at_least_one).checkpoint()
+    return reconcile(shelters, totals.where("level = 'borough'"), totals.where("level = 'city'"))
+
+
 def waiting_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, as_of: str) -> DataFrame:
     """The feature rows that the next daily update would add to ``warehouse``, or to a new one if it has no tables yet."""
     if warehouse is None or read_if_exists(spark, warehouse.features) is None:

@@ -10,6 +10,7 @@ from dailycast.functions.calendar import month_start
 from dailycast.functions.labels import sanitize_label
 from dailycast.operators.indicators import forecast_values
 from dailycast.operators.ingest import counts_struct, dated_census
+from dailycast.operators.level_shifts import level_shifts
 from dailycast.operators.lags import series_window
 from dailycast.plans.common import census_ingest, clean_daily
 from dailycast.session import use_utc
@@ -88,11 +89,11 @@ def indicator_label_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.withColumn("collides", F.count(F.lit(1)).over(same_name) > 1)
 
 
-def census_outlier_report(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
-    """Children counts that are negative, or at least ``factor`` times the median of their neighbours.
+def judged_counts(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Children counts with the median of their neighbours, and whether they are ``suspect``.
 
     Neighbours are the rows next to a day in its shelter's series, whatever
-    the gap; missing counts among them are left out. Nothing is corrected.
+    the gap; missing counts among them are left out.
     """
     series = series_window(SHELTER_SERIES)
     before = F.collect_list(TARGET).over(series.rowsBetween(-NEIGHBOURS, -1))
@@ -102,4 +103,21 @@ def census_outlier_report(spark: SparkSession, data_dir: str, factor: float = 5)
     middle = F.get("near", F.floor((n - 1) / 2).cast("int")) + F.get("near", F.floor(n / 2).cast("int"))
     judged = rows.select(SHELTER, DAY, TARGET, (middle / 2).alias("neighbour_median"))
     too_large = (F.col("neighbour_median") > 0) & (F.col(TARGET) >= factor * F.col("neighbour_median"))
-    return judged.where((F.col(TARGET) < 0) | too_large)
+    return judged.withColumn("suspect", F.coalesce((F.col(TARGET) < 0) | too_large, F.lit(False)))
+
+
+def census_outlier_report(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Children counts that are negative, or at least ``factor`` times the median of their neighbours.
+
+    Nothing is corrected.
+    """
+    return judged_counts(spark, data_dir, factor).where("suspect").drop("suspect")
+
+
+def level_shift_report(spark: SparkSession, data_dir: str, min_rows: int = 28, share: float = 0.5) -> DataFrame:
+    """Days on which a shelter's number of children moved to a new level that lasted ``min_rows`` rows or more.
+
+    Suspect and missing counts are left out first. The greater ``share``, the greater a shift must be.
+    """
+    plausible = judged_counts(spark, data_dir).where(F.col(TARGET).isNotNull() & ~F.col("suspect"))
+    return level_shifts(plausible, min_rows, share)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dailycast.plans import backfill, daily, feed, forecast, history, ledger, predictions, quality, rollups, series, training
+from dailycast.plans import backfill, daily, feed, forecast, history, importance, ledger, predictions, quality, rollups, series, training
 from dailycast.streaming import feed_stream, forecast_stream
 
 JOBS = {
@@ -24,6 +24,7 @@ JOBS = {
     "citywide_daily_series": series.citywide_daily_series,
     "citywide_feature_table": series.citywide_feature_table,
     "borough_daily_rollup": rollups.borough_daily_rollup,
+    "rollup_refresh": rollups.rollup_refresh,
     "provider_daily_totals": rollups.provider_daily_totals,
     "children_percentiles_approx": rollups.children_percentiles_approx,
     "census_duplicate_report": quality.census_duplicate_report,
@@ -32,6 +33,7 @@ JOBS = {
     "indicator_year_stats": quality.indicator_year_stats,
     "indicator_label_sanitize": quality.indicator_label_sanitize,
     "census_outlier_report": quality.census_outlier_report,
+    "level_shift_report": quality.level_shift_report,
     "feed_ingest_validate": feed.feed_ingest_validate,
     "landed_json_ingest": feed.landed_json_ingest,
     "feed_counts_lenient": feed.feed_counts_lenient,
@@ -62,6 +64,7 @@ JOBS = {
     "next_day_forecast": forecast.next_day_forecast,
     "multi_day_forecast": forecast.multi_day_forecast,
     "forecast_intervals": forecast.forecast_intervals,
+    "reconciled_forecasts": forecast.reconciled_forecasts,
     "feature_drift_report": forecast.feature_drift_report,
     "holdout_split": training.holdout_split,
     "split_row_counts": training.split_row_counts,
@@ -70,6 +73,7 @@ JOBS = {
     "mean_baseline_metrics": training.mean_baseline_metrics,
     "model_train_evaluate": training.model_train_evaluate,
     "feature_importance_top5": training.feature_importance_top5,
+    "permutation_importance": importance.permutation_importance,
     "model_reload_scoring": training.model_reload_scoring,
     "feature_table_scoring": training.feature_table_scoring,
     "per_shelter_holdout_metrics": training.per_shelter_holdout_metrics,

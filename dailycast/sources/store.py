@@ -55,6 +55,10 @@ class Warehouse:
         """The feature table of a version; the first one is ``features``."""
         return self.features if version == 1 else self.table(f"features_v{version}")
 
+    @property
+    def borough_totals(self) -> str:
+        return self.table("borough_totals")
+
     @property
     def predictions(self) -> str:
         return self.table("predictions")

@@ -41,6 +41,7 @@ CASES = [
     (series.citywide_daily_series, series_sql.CITYWIDE_DAILY_SERIES_SQL),
     (series.citywide_feature_table, series_sql.CITYWIDE_FEATURE_ROWS_SQL),
     (rollups.borough_daily_rollup, rollups_sql.BOROUGH_DAILY_ROLLUP_SQL),
+    (rollups.rollup_refresh, rollups_sql.ROLLUP_REFRESH_SQL),
     (rollups.provider_daily_totals, rollups_sql.PROVIDER_DAILY_TOTALS_SQL),
     (quality.census_duplicate_report, quality_sql.CENSUS_DUPLICATE_REPORT_SQL),
     (quality.census_quarantine_summary, quality_sql.CENSUS_QUARANTINE_SUMMARY_SQL),
