@@ -134,3 +134,23 @@ DAILY_TABLE_UPSERT_SQL = f"WITH {UPSERTED_DAILY_CTE}\nSELECT * FROM upserted"
 REFRESHED_FEATURES_SQL = (
     f"WITH {UPSERTED_DAILY_CTE}, {ANNUAL_DIMENSION_CTE}, {feature_rows_cte('upserted')}\nSELECT * FROM features"
 )
+
+# Totals of each census day over each shelter's last record fetched within three days after the day's end.
+ARRIVAL_TOTALS_SQL = f"""WITH {ACCEPTED_FEED_CTE},
+judged AS (SELECT *, fetched_at <= date_of_census + INTERVAL 4 DAYS AS on_time FROM accepted_feed),
+last_on_time AS (
+    SELECT * FROM judged WHERE on_time
+    QUALIFY row_number() OVER (PARTITION BY shelter_id, date_of_census ORDER BY fetched_at DESC, record_key DESC) = 1
+),
+totals AS (
+    SELECT date_of_census, sum(total_children_in_shelter) AS children, sum(total_individuals_in_shelter) AS individuals,
+        count(*) AS n_shelters
+    FROM last_on_time GROUP BY date_of_census
+),
+records AS (
+    SELECT date_of_census, count(*) FILTER (on_time) AS n_records, count(*) FILTER (NOT on_time) AS n_late
+    FROM judged GROUP BY date_of_census
+)
+SELECT r.date_of_census, CAST(t.children AS BIGINT) AS children, CAST(t.individuals AS BIGINT) AS individuals,
+    coalesce(t.n_shelters, 0) AS n_shelters, r.n_records, r.n_late
+FROM records r LEFT JOIN totals t USING (date_of_census)"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dailycast.plans import backfill, daily, feed, forecast, history, importance, ledger, predictions, quality, rollups, series, training
-from dailycast.streaming import feed_stream, forecast_stream
+from dailycast.streaming import arrival_stream, feed_stream, forecast_stream
 
 JOBS = {
     "census_backfill_ingest": backfill.census_backfill_ingest,
@@ -86,6 +86,7 @@ JOBS = {
 STREAMS = {
     "feed_stream_validate": feed_stream.validate_stream,
     "daily_update_stream": feed_stream.update_stream,
+    "arrival_totals_stream": arrival_stream.arrival_totals_stream,
     "daily_scoring_stream": feed_stream.scoring_stream,
     "stream_latest_forecast": forecast_stream.latest_forecast_stream,
 }

@@ -56,7 +56,7 @@ def unseen_records(spark: SparkSession, batch: DataFrame, seen_path: str, batch_
     return records.drop(FETCHED)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -89,7 +89,7 @@ def validate_stream(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     stored = read_if_exists(spark, accepted_path)
     if stored is None:
         return validate_feed(spark.createDataFrame([], CENSUS_FEED)).clean
@@ -152,7 +152,7 @@ def update_stream(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     logged = read_keyed(spark, log)
     if logged is None:
         # No day produced rows: an empty result with the feature rows' columns.
