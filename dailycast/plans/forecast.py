@@ -172,7 +172,9 @@ def forecast_intervals(
     )
 
 
-def totals_forecast(daily: DataFrame, shelters: DataFrame, annual: DataFrame, features: list[str], forecast_day: str) -> DataFrame:
+def totals_forecast(
+    daily: DataFrame, shelters: DataFrame, annual: DataFrame, features: list[str], forecast_day: str
+) -> DataFrame:
     """``base`` and ``variance`` of the daily totals of each borough of ``shelters`` and of the city on ``forecast_day``.
 
     One model learns all totals, from the days before. ``variance`` is null where a series has no test rows,
@@ -191,8 +193,9 @@ def totals_forecast(daily: DataFrame, shelters: DataFrame, annual: DataFrame, fe
     known = rows.where(F.col(DAY) < day).dropna(subset=[c for c in rows.columns if c not in spec.keys])
     split = holdout_split(known, spec).checkpoint()
     train = split.where(F.col("split") == "train")
+    missing = series.select("*", *[F.lit(None).cast("double").alias(c) for c in ("base", "variance")])
     if train.isEmpty():
-        return series.select("*", *[F.lit(None).cast("double").alias(c) for c in ("base", "variance")])
+        return missing
     model = gbt.fit(train, features)
     squared = (F.col(gbt.PREDICTION_COL) - F.col(TARGET)) ** 2
     tested = gbt.score(model, split.where(F.col("split") == "test")).withColumn("variance", squared)
@@ -200,7 +203,6 @@ def totals_forecast(daily: DataFrame, shelters: DataFrame, annual: DataFrame, fe
     found = new.select(*spec.keys, "base", F.lit(None).cast("double").alias("variance")).unionByName(
         tested.select(*spec.keys, F.lit(None).cast("double").alias("base"), "variance")
     )
-    missing = series.select("*", *[F.lit(None).cast("double").alias(c) for c in ("base", "variance")])
     return found.unionByName(missing).groupBy(*spec.keys).agg(F.max("base").alias("base"), F.avg("variance").alias("variance"))
 
 
