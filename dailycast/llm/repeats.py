@@ -109,6 +109,9 @@ def repeated_windows(texts: DataFrame, window: int, seed: int) -> DataFrame:
     """(row, repeats): per document the fragments with windows that start in an earlier one too.
 
     ``repeats`` holds (at, n, places): the bits of ``places`` mark the repeated windows among the ``n``.
+    What is known about an anchor, a fragment or a window is written before rows are joined with it.
+    Neither side then comes sorted out of an aggregate, so Spark can split the rows of a passage that
+    many documents share over several tasks.
     """
     fragments = stored(anchored_fragments(texts, window, seed), "fragments")
     meeting = (
@@ -117,8 +120,11 @@ def repeated_windows(texts: DataFrame, window: int, seed: int) -> DataFrame:
         .where("least < most")
         .select("anchor")
     )
+    meeting = stored(meeting, "shared-anchors")
     shared = stored(fragments.join(meeting, "anchor"), "shared-fragments")
-    firsts = shared.groupBy("anchor", "fragment").agg(F.min(F.struct("doc_id", "row", "at", "n")).alias("first"))
+    firsts = shared.groupBy("anchor", "fragment").agg(
+        F.min(F.struct("doc_id", "row", "at", "n")).alias("first"), F.max("doc_id").alias("last")
+    )
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("fragments")).where("fragments > 1").select("anchor")
     unsettled = (
         firsts.join(varied, "anchor")
@@ -126,16 +132,17 @@ def repeated_windows(texts: DataFrame, window: int, seed: int) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "fragment", "first.at", "first.n")).alias("fragments"))
     )
     windows = fragment_windows(texts, unsettled, window)
-    earliest = windows.groupBy("anchor", "code").agg(F.min("doc_id").alias("earliest"))
+    earliest = windows.groupBy("anchor", "code").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    earliest = stored(earliest.where("earliest < latest").drop("latest"), "shared-windows")
     partly = (
         windows.join(earliest, ["anchor", "code"])
         .where("earliest < doc_id")
         .groupBy("anchor", "fragment")
         .agg(F.expr("bit_or(shiftleft(1L, place))").alias("places"))
     )
-    known = firsts.select("anchor", "fragment", F.col("first.doc_id").alias("owner")).join(
-        partly, ["anchor", "fragment"], "left"
-    )
+    owners = firsts.select("anchor", "fragment", F.col("first.doc_id").alias("owner"), "last")
+    known = owners.join(partly, ["anchor", "fragment"], "left").where("owner < last OR places IS NOT NULL").drop("last")
+    known = stored(known, "repeated-fragments")
     everything = F.lit(-1).cast("bigint")
     return (
         shared.join(known, ["anchor", "fragment"])
