@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.llm.texts import read_table
+from dailycast.llm.texts import read_table, stored
 
 #: A line on at least so many sites is boilerplate.
 LEAST_SITES = 10
@@ -28,7 +28,11 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """(line, first) of the lines on ``least_sites`` sites or more; ``first`` is their first place."""
+    """(line, first) of the lines on ``least_sites`` sites or more; ``first`` is their first place.
+
+    The counts are written before lines are joined with them, so that Spark can split a line with
+    very many places over several tasks.
+    """
     counted = (
         lines.groupBy("line")
         .agg(
@@ -40,6 +44,7 @@ def widespread_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFr
         .select("line", "first", F.hll_sketch_estimate("sketch").alias("sites"))
         .where(F.col("sites") >= least_sites * (1 - NEAR))
     )
+    counted = stored(counted, "line-sites")
     clear = F.col("sites") > least_sites * (1 + NEAR)
     near = counted.where(~clear).select("line", "first")
     exact = (
