@@ -154,3 +154,23 @@ records AS (
 SELECT r.date_of_census, CAST(t.children AS BIGINT) AS children, CAST(t.individuals AS BIGINT) AS individuals,
     coalesce(t.n_shelters, 0) AS n_shelters, r.n_records, r.n_late
 FROM records r LEFT JOIN totals t USING (date_of_census)"""
+
+# Shelters that delivered no day later than all before for over 36 hours of the feed's time.
+STALL_ALERTS_SQL = f"""WITH {_MARKS},
+first_arrivals AS (
+    SELECT shelter_id, date_of_census, min(fetched_at) AS since FROM accepted_feed GROUP BY ALL
+),
+judged AS (
+    SELECT a.shelter_id, a.last_day, a.since, greatest(m.mark, max(a.last_day) OVER (
+        PARTITION BY a.shelter_id ORDER BY a.since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )) AS highest
+    FROM (SELECT shelter_id, since, max(date_of_census) AS last_day FROM first_arrivals GROUP BY ALL) a
+    LEFT JOIN marks m ON m.shelter_id = a.shelter_id
+),
+advances AS (
+    SELECT shelter_id, last_day, since, lead(since) OVER (PARTITION BY shelter_id ORDER BY since) AS resumed_at
+    FROM judged WHERE highest IS NULL OR last_day > highest
+)
+SELECT shelter_id, last_day, since AS stalled_since, since + INTERVAL 36 HOURS AS alert_at, resumed_at
+FROM advances
+WHERE coalesce(resumed_at, (SELECT max(fetched_at) FROM accepted_feed)) > since + INTERVAL 36 HOURS"""

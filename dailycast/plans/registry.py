@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dailycast.plans import backfill, daily, feed, forecast, history, importance, ledger, predictions, quality, rollups, series, training
-from dailycast.streaming import arrival_stream, feed_stream, forecast_stream
+from dailycast.streaming import arrival_stream, feed_stream, forecast_stream, stall_stream
 
 JOBS = {
     "census_backfill_ingest": backfill.census_backfill_ingest,
@@ -87,6 +87,7 @@ STREAMS = {
     "feed_stream_validate": feed_stream.validate_stream,
     "daily_update_stream": feed_stream.update_stream,
     "arrival_totals_stream": arrival_stream.arrival_totals_stream,
+    "stalled_series_stream": stall_stream.stall_alert_stream,
     "daily_scoring_stream": feed_stream.scoring_stream,
     "stream_latest_forecast": forecast_stream.latest_forecast_stream,
 }
