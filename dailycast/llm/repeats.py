@@ -127,7 +127,7 @@ def repeated_windows(texts: DataFrame, window: int, seed: int) -> DataFrame:
     )
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("fragments")).where("fragments > 1").select("anchor")
     unsettled = (
-        firsts.join(varied, "anchor")
+        firsts.join(stored(varied, "varied-anchors"), "anchor")
         .groupBy(F.col("first.row").alias("row"))
         .agg(F.collect_list(F.struct("anchor", "fragment", "first.at", "first.n")).alias("fragments"))
     )
