@@ -56,6 +56,17 @@ def test_histograms_do_not_depend_on_blocks_or_combined_features(spark, monkeypa
     assert together[0, 0].sum() == (boosting.pack(rows, cuts).places(splits, nodes) < 4).sum() > 0
 
 
+def test_a_new_tree_starts_from_sums_alone(spark, monkeypatch):
+    """The numbers of rows per bin stay as they are from tree to tree; only the sums of the rest change."""
+    rows = np.array(made_up_rows(spark).collect(), float).T
+    cuts = [boosting.cut_points(c, gbt.MAX_BINS) for c in rows[:-1]]
+    for few in (boosting.FEW_BINS, 0):
+        monkeypatch.setattr(boosting, "FEW_BINS", few)
+        blocks = [boosting.pack(rows[:, k::3], cuts) for k in range(3)]
+        whole = boosting.counted(blocks, {}, [0], 4, gbt.MAX_BINS)
+        assert np.allclose(boosting.summed(blocks, 4, gbt.MAX_BINS), whole[1, :, 0])
+
+
 def test_a_missing_value_is_an_error(spark):
     rows = made_up_rows(spark, 50).withColumn("other", F.when(F.col("before") < 0, 1.0))
     with pytest.raises(Exception, match="missing feature or label"):
