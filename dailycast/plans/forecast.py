@@ -19,10 +19,11 @@ from dailycast.operators.indicators import enrich_with_indicators, indicator_col
 from dailycast.operators.lags import series_window
 from dailycast.operators.reconcile import reconcile
 from dailycast.plans.common import clean_daily, dimension, roster
-from dailycast.plans.daily import DEFAULT_AS_OF, feed_until, fresh_deployment, pending_features
+from dailycast.plans.daily import DEFAULT_AS_OF, feed_until, frontier, pending_features
 from dailycast.plans.training import registry, split_features, trained_model
 from dailycast.session import use_utc
 from dailycast.sources import tables
+from dailycast.sources.annual_cache import read_annual_cache
 from dailycast.sources.store import Warehouse, read_if_exists, read_keyed
 
 
@@ -155,8 +156,8 @@ def forecast_intervals(
     that a daily update would add; nothing is stored.
     """
     use_utc(spark)
-    model = trained_model(spark, data_dir, warehouse or registry(spark, data_dir))
-    split, _ = split_features(spark, data_dir)
+    split, features = split_features(spark, data_dir)
+    model = trained_model(spark, data_dir, warehouse or registry(spark, data_dir), rows=(split, features))
     error = F.abs(F.col(gbt.PREDICTION_COL) - F.col(TARGET)).alias("error")
     tested = gbt.score(model, split.where(F.col("split") == "test")).select(SHELTER, error)
     margins = error_margins(tested, percent)
@@ -231,10 +232,17 @@ def reconciled_forecasts(
 
 
 def waiting_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, as_of: str) -> DataFrame:
-    """The feature rows that the next daily update would add to ``warehouse``, or to a new one if it has no tables yet."""
-    if warehouse is None or read_if_exists(spark, warehouse.features) is None:
-        warehouse = fresh_deployment(spark, data_dir)
-    return pending_features(spark, feed_until(spark, data_dir, as_of), warehouse)
+    """The feature rows that the next daily update would add to ``warehouse``, or to a new one if it has no tables yet.
+
+    Without tables the raw export tells each shelter's last rows; no warehouse is built for them.
+    """
+    records = feed_until(spark, data_dir, as_of)
+    if warehouse is not None and read_if_exists(spark, warehouse.features) is not None:
+        annual = read_annual_cache(spark, warehouse.annual_cache)
+        return pending_features(records, frontier(spark, warehouse, records), annual)
+    mine = clean_daily(spark, data_dir).join(records.select(SHELTER).distinct(), SHELTER, "left_semi")
+    tail = last_rows(mine, SHELTER_SERIES.max_lag).checkpoint()
+    return pending_features(records, tail, dimension(spark, data_dir))
 
 
 def feature_drift_report(

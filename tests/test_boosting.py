@@ -6,6 +6,7 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -71,3 +72,11 @@ def test_a_missing_value_is_an_error(spark):
     rows = made_up_rows(spark, 50).withColumn("other", F.when(F.col("before") < 0, 1.0))
     with pytest.raises(Exception, match="missing feature or label"):
         gbt.fit(rows, FEATURES, maxIter=1)
+
+
+def test_blocks_are_not_compressed_between_levels(spark, monkeypatch):
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: levels.append(level) or persist(rdd, level))
+    gbt.fit(made_up_rows(spark, 200), FEATURES, maxIter=3)
+    in_memory = [level for level in levels if level.useMemory]
+    assert len(in_memory) == 2 and all(level.deserialized for level in in_memory)

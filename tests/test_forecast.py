@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dailycast.operators import model as gbt
 from dailycast.operators.drift import feature_distances
-from dailycast.plans import backfill, forecast, training
+from dailycast.plans import backfill, daily, forecast, training
 from dailycast.plans.common import clean_daily
 from dailycast.sources.store import Warehouse, read_keyed
 
@@ -80,3 +80,21 @@ def test_drift_report_has_every_feature(spark, small_dir):
     assert all(0 <= r["distance"] <= 1 for r in rows)
     # New rows all lie in the last months, after most training rows.
     assert {r["feature"]: r["distance"] for r in rows}["year"] > 0.5
+
+
+def test_waiting_rows_are_found_without_building_a_warehouse(spark, small_dir, monkeypatch):
+    stored = daily.fresh_deployment(spark, small_dir)
+    expected = forecast.waiting_features(spark, small_dir, stored, "2026-12-31").collect()
+    monkeypatch.setattr(Warehouse, "fresh", lambda *_: pytest.fail("a warehouse is built"))
+    found = forecast.waiting_features(spark, small_dir, None, "2026-12-31").collect()
+    assert expected and sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("job", [training.feature_table_scoring, forecast.forecast_intervals])
+def test_feature_rows_are_derived_once_for_fit_and_scores(spark, small_dir, monkeypatch, job):
+    derived = []
+    monkeypatch.setattr(
+        training, "features_in_memory", lambda *args: derived.append(args) or backfill.features_in_memory(*args)
+    )
+    assert job(spark, small_dir, Warehouse.fresh(spark)).count()
+    assert len(derived) == 1
