@@ -216,9 +216,9 @@ def reconciled_forecasts(
     least; the less certain a forecast, the more of the difference it takes.
     """
     use_utc(spark)
-    model = trained_model(spark, data_dir, warehouse or registry(spark, data_dir))
-    rows, annual, features = unseen_rows(spark, data_dir, warehouse, forecast_day)
-    split, _ = split_features(spark, data_dir)
+    split, features = split_features(spark, data_dir)
+    model = trained_model(spark, data_dir, warehouse or registry(spark, data_dir), rows=(split, features))
+    rows, annual, _ = unseen_rows(spark, data_dir, warehouse, forecast_day)
     tested = gbt.score(model, split.where(F.col("split") == "test"))
     errors = tested.groupBy(SHELTER).agg(F.avg((F.col(gbt.PREDICTION_COL) - F.col(TARGET)) ** 2).alias("variance"))
     at_least_one = F.greatest(F.coalesce("variance", F.lit(1.0)), F.lit(1.0))
